@@ -72,6 +72,21 @@ def to_integer_exact(col, type_="bigint") -> Column:
     return _c(col).try_cast("decimal(38,9)").try_cast(type_)
 
 
+def number_text(col) -> Column:
+    """Plain decimal text of a double in its shortest round-trip digits.
+
+    Spark writes large and small doubles in exponent form (``1.559254001E12``);
+    this gives ``1559254001000.0`` instead, as most tools print it. Values beyond
+    the decimal range keep Spark's text.
+    """
+    c = _c(col)
+    spark_text = c.cast("string")
+    dec = spark_text.try_cast("decimal(38,18)")
+    trimmed = F.regexp_replace(dec.cast("string"), "0+$", "")
+    plain = F.when(trimmed.endswith("."), F.concat(trimmed, F.lit("0"))).otherwise(trimmed)
+    return F.when(c.isNull(), F.lit(None).cast("string")).when(dec.isNull(), spark_text).otherwise(plain)
+
+
 def to_whole_number(col) -> Column:
     """Round half away from zero into ``decimal(18,0)``."""
     return _c(col).try_cast("decimal(18,0)")

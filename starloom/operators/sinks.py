@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starloom.functions.text import number_text
+
 
 def write_parquet(df: DataFrame, path: str) -> None:
     """Replace an unpartitioned dataset."""
@@ -53,7 +55,10 @@ CSV_QUOTED_OPTIONS = {
 
 def write_csv_quoted(df: DataFrame, path: str) -> None:
     """CSV with a header, every field quoted, inner quotes doubled, nothing trimmed."""
-    text = df.select(*[F.col(c).cast("string").alias(c) for c in df.columns])
+    text = df.select(*[
+        (number_text(F.col(f.name)) if isinstance(f.dataType, (T.DoubleType, T.FloatType)) else F.col(f.name).cast("string")).alias(f.name)
+        for f in df.schema.fields
+    ])
     text.write.mode("overwrite").options(**CSV_QUOTED_OPTIONS).csv(path)
 
 
@@ -78,7 +83,9 @@ def conform_to_schema(df: DataFrame, schema: T.StructType, by: str = "position")
     for f in schema.fields:
         c = F.col(f.name)
         src = df.schema[f.name].dataType
-        if isinstance(f.dataType, T.StringType) or src == f.dataType:
+        if isinstance(f.dataType, T.StringType) and isinstance(src, (T.DoubleType, T.FloatType)):
+            out.append(number_text(c).alias(f.name))
+        elif isinstance(f.dataType, T.StringType) or src == f.dataType:
             out.append(c.cast(f.dataType).alias(f.name))
         elif isinstance(f.dataType, (T.LongType, T.IntegerType)) and isinstance(src, T.StringType):
             # Text that holds a number in exponent form still reaches an integer.

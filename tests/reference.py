@@ -1,0 +1,59 @@
+"""Compare a Spark result with DuckDB SQL over the same stored tables, as bags of rows."""
+
+from __future__ import annotations
+
+import datetime as dt
+import decimal
+import glob
+import os
+from collections import Counter
+
+import duckdb
+
+TABLES = ["song_catalog", "listen_log", "log_lines", "product_meta", "product_reviews", "quality_checks"]
+
+
+def duck(root: str) -> duckdb.DuckDBPyConnection:
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in TABLES:
+        path = os.path.join(root, f"{t}.parquet")
+        if glob.glob(path):
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    return con
+
+
+def norm(v):
+    if v is None:
+        return None
+    if isinstance(v, bool):
+        return v
+    if isinstance(v, float):
+        return round(v, 6)
+    if isinstance(v, decimal.Decimal):
+        return round(float(v), 6)
+    if isinstance(v, dt.datetime):
+        return v.replace(tzinfo=None).isoformat(sep=" ")
+    if isinstance(v, dt.date):
+        return v.isoformat()
+    if isinstance(v, (list, tuple)):
+        return tuple(norm(x) for x in v)
+    return v
+
+
+def bag_of_spark(df, columns=None) -> Counter:
+    cols = columns or df.columns
+    return Counter(tuple(norm(r[c]) for c in cols) for r in df.select(*cols).collect())
+
+
+def bag_of_sql(con, sql: str, columns) -> Counter:
+    cur = con.execute(sql)
+    names = [d[0] for d in cur.description]
+    idx = [names.index(c) for c in columns]
+    return Counter(tuple(norm(row[i]) for i in idx) for row in cur.fetchall())
+
+
+def diff(a: Counter, b: Counter, n: int = 5) -> str:
+    only_a = list((a - b).items())[:n]
+    only_b = list((b - a).items())[:n]
+    return f"only in Spark: {only_a}\nonly in SQL: {only_b}"
