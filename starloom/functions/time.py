@@ -83,10 +83,10 @@ def utc_second_text(ms) -> Column:
     """``yyyy-MM-dd HH:mm:ss`` text of UTC epoch milliseconds, milliseconds dropped."""
     ms = _c(ms)
     sec_of_day = (F.pmod(ms, F.lit(MS_PER_DAY)) / F.lit(1000)).cast("int")
-    return F.format_string(
+    return F.when(ms.isNotNull(), F.format_string(
         "%s %02d:%02d:%02d",
         utc_date_of_millis(ms).cast("string"),
         (sec_of_day / 3600).cast("int"),
         F.pmod((sec_of_day / 60).cast("int"), F.lit(60)),
         F.pmod(sec_of_day, F.lit(60)),
-    )
+    ))
