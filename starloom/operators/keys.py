@@ -4,9 +4,9 @@
 on the order and sorted within each partition; each row's position inside its
 partition comes from ``monotonically_increasing_id`` (partition index in the high
 bits, row index in the low 33), and the small table of per-partition counts gives
-each partition its offset. The numbered rows are checkpointed to the shared folder
-first, so the count branch and the numbering branch see one materialisation even
-if a task is retried.
+each partition its offset. The numbered rows are first written as a Parquet table
+in the shared folder, so the count branch (which reads one column) and the
+numbering branch see the same rows even if a task is retried, and lineage is cut.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.session import shared_dir
+from starloom.session import work_dir
 
 _ROW_BITS = 33
 
@@ -36,15 +36,16 @@ def sequence_key(
     of it are interchangeable and get consecutive ids.
     """
     spark = df.sparkSession
-    shared_dir(spark)
     first = (after + 1) if after is not None else start
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    numbered = (
+    path = f"{work_dir(spark, 'sequence')}/numbered"
+    (
         df.repartitionByRange(parts, *_order_cols(order))
         .sortWithinPartitions(*_order_cols(order))
         .withColumn("_rid", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
+        .write.parquet(path)
     )
+    numbered = spark.read.parquet(path)
     part = F.shiftright(F.col("_rid"), _ROW_BITS)
     counts = numbered.groupBy(part.alias("_part")).agg(
         F.count(F.lit(1)).alias("_n"), F.min("_rid").alias("_first")
