@@ -48,3 +48,11 @@ def sf_small() -> str:
 @pytest.fixture(scope="session")
 def sf_tiny() -> str:
     return data_dir("sf0.001")
+
+
+@pytest.fixture(scope="session")
+def odd_dir() -> str:
+    path = data_dir("odd")
+    if not os.path.isdir(path):
+        pytest.skip("no odd tables")
+    return path

@@ -72,6 +72,16 @@ def test_matches_reference_sql(spark, sf_small, name):
     assert got == want, diff(got, want)
 
 
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
+    """The same on tables with nulls, repeated rows and repeated keys."""
+    df = CASES[name](spark, odd_dir)
+    cols = df.columns
+    got = bag_of_spark(df, cols)
+    want = bag_of_sql(duck(odd_dir), reference_sql.load(name), cols)
+    assert got == want, diff(got, want)
+
+
 def test_lake_fact_without_ids(spark, sf_small):
     df = runs.songplays_by_title(spark, sf_small)
     cols = [c for c in df.columns if c != "songplay_id"]
