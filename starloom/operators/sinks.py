@@ -128,7 +128,8 @@ def save_table(df: DataFrame, name: str, path: str, spec=None, mode: str = "over
     """Save ``df`` as an external Parquet catalog table at ``path``, laid out by ``spec``."""
     w = df
     if spec is not None and spec.bucket_by:
-        w = w.repartition(spec.buckets, *spec.bucket_by)
+        # One task per bucket, except that AQE splits a bucket holding a hot key.
+        w = w.hint("rebalance", spec.buckets, *spec.bucket_by)
     elif spec is not None and spec.sort_by:
         # Sorted files give Parquet min/max statistics that skip row groups.
         w = w.sortWithinPartitions(*spec.sort_by)
@@ -172,10 +173,12 @@ def write_keyed(df: DataFrame, name: str, path: str, partition_key: list[str], c
 
     Rows are hash-partitioned on the partition key into ``buckets`` buckets, each
     bucket file sorted by partition then clustering key, so a key lookup prunes to
-    one bucket and reads its rows in clustering order without a global sort.
+    one bucket and reads its rows in clustering order without a global sort. A
+    bucket that holds a hot key is split by AQE over several files rather than
+    written by one task.
     """
     (
-        df.repartition(buckets, *partition_key)
+        df.hint("rebalance", buckets, *partition_key)
         .write.mode("overwrite")
         .format("parquet")
         .option("path", path)
