@@ -168,21 +168,21 @@ def load_dimension(spark: SparkSession, df: DataFrame, table: str, truncate: boo
     df.select(*cols).write.insertInto(table, overwrite=truncate)
 
 
-def write_keyed(df: DataFrame, name: str, path: str, partition_key: list[str], clustering_key: list[str], buckets: int) -> None:
-    """Save a query-shaped table co-located by ``partition_key`` and sorted by the full key.
+def write_keyed(df: DataFrame, name: str, path: str, bucket_key: list[str], sort_key: list[str], buckets: int) -> None:
+    """Save a query-shaped table co-located by ``bucket_key`` and sorted within buckets.
 
-    Rows are hash-partitioned on the partition key into ``buckets`` buckets, each
-    bucket file sorted by partition then clustering key, so a key lookup prunes to
+    Rows are hash-partitioned on the bucket key into ``buckets`` buckets, each
+    bucket file sorted by bucket key then ``sort_key``, so a key lookup prunes to
     one bucket and reads its rows in clustering order without a global sort. A
     bucket that holds a hot key is split by AQE over several files rather than
     written by one task.
     """
     (
-        df.hint("rebalance", buckets, *partition_key)
+        df.hint("rebalance", buckets, *bucket_key)
         .write.mode("overwrite")
         .format("parquet")
         .option("path", path)
-        .bucketBy(buckets, *partition_key)
-        .sortBy(*partition_key, *clustering_key)
+        .bucketBy(buckets, *bucket_key)
+        .sortBy(*bucket_key, *sort_key)
         .saveAsTable(name)
     )

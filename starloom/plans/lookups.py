@@ -33,12 +33,16 @@ def flat_plays(log_rows: DataFrame, keep_order: bool = True) -> DataFrame:
     return kept.select(*cols)
 
 
+# Each table: its partition and clustering key, the bucket column (one column of
+# the partition key, since Spark prunes buckets only on a single column; every
+# row of a partition key still lands in one bucket) and its columns.
 SONG_SESSION = {"name": "song_session", "partition": ["sessionId", "itemInSession"], "clustering": [],
-                "columns": ["sessionId", "itemInSession", "artist", "song", "length"]}
+                "bucket": ["sessionId"], "columns": ["sessionId", "itemInSession", "artist", "song", "length"]}
 USER_SESSION = {"name": "user_session", "partition": ["userId", "sessionId"], "clustering": ["itemInSession"],
+                "bucket": ["sessionId"],
                 "columns": ["userId", "sessionId", "itemInSession", "artist", "song", "firstName", "lastName"]}
 SONG_USER = {"name": "song_user", "partition": ["song"], "clustering": ["userId"],
-             "columns": ["song", "userId", "firstName", "lastName"]}
+             "bucket": ["song"], "columns": ["song", "userId", "firstName", "lastName"]}
 
 
 def keyed_rows(flat: DataFrame, layout: dict) -> DataFrame:
@@ -50,10 +54,21 @@ def keyed_rows(flat: DataFrame, layout: dict) -> DataFrame:
 def build_keyed_table(spark: SparkSession, flat: DataFrame, layout: dict, namespace: str, location: str, buckets: int) -> DataFrame:
     """Write one lookup table and return it read back from the catalog."""
     name = f"{namespace}.{layout['name']}"
-    write_keyed(keyed_rows(flat, layout), name, f"{location}/{layout['name']}", layout["partition"], layout["clustering"], buckets)
+    sort = [c for c in layout["partition"] if c not in layout["bucket"]] + layout["clustering"]
+    write_keyed(keyed_rows(flat, layout), name, f"{location}/{layout['name']}", layout["bucket"], sort, buckets)
     return spark.table(name)
 
 
+def enable_bucket_pruning(spark: SparkSession) -> None:
+    """Let key lookups prune buckets.
+
+    Spark turns off bucketed scans for queries without a join or aggregate, and
+    with them bucket pruning; lookups want the pruning, so this keeps bucketed
+    scans on for the session.
+    """
+    spark.conf.set("spark.sql.sources.bucketing.autoBucketedScan.enabled", "false")
+
+
 def song_at(table: DataFrame, session: int, item: int) -> DataFrame:
     """Artist, song and length played at (session, item)."""
     return table.where((F.col("sessionId") == session) & (F.col("itemInSession") == item)).select(
