@@ -109,15 +109,27 @@ def new_rows(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
     return batch.join(s, cond, "left_anti")
 
 
-def new_keys(stored: DataFrame | None, batch: DataFrame, key: str) -> DataFrame:
+def new_keys(stored: DataFrame | None, batch: DataFrame, key: str, time_col: str | None = None) -> DataFrame:
     """Batch rows whose ``key`` value is not stored (rows within the batch all stay).
 
     The stored side is first cut down to the keys the batch mentions by a semi join,
     whose small side is the batch's distinct keys; the anti join then meets only
-    that small set.
+    that small set. When equal keys imply equal ``time_col`` values (a key that
+    hashes its own time), the stored side is also limited to the batch's time
+    range, a filter Parquet statistics turn into skipped files and row groups.
     """
     if stored is None:
         return batch
+    if time_col is not None:
+        span = batch.agg(F.min(time_col).alias("lo"), F.max(time_col).alias("hi")).first()
+        if span["lo"] is None:
+            return batch
+        stored = stored.where(F.col(time_col).between(F.lit(span["lo"]), F.lit(span["hi"])))
     batch_keys = batch.select(key).where(F.col(key).isNotNull()).distinct()
     seen = stored.select(key).join(batch_keys, key, "left_semi").distinct()
     return batch.join(seen, key, "left_anti")
+
+
+def absent_keys(stored: DataFrame, fresh: DataFrame, key: list[str]) -> DataFrame:
+    """Rows of ``fresh`` whose key is not stored: what ``insert_if_absent`` appends."""
+    return fresh.join(stored.select(*key), key, "left_anti")

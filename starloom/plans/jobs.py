@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from starloom.operators import quality
 from starloom.operators.keys import next_id_after
-from starloom.operators.merge import insert_if_absent, new_keys, new_rows, upsert_columns
+from starloom.operators.merge import absent_keys, first_per_key, new_keys, new_rows, upsert_columns
 from starloom.operators.sinks import (
     conform_to_schema,
     create_if_absent,
@@ -84,23 +84,21 @@ def build_star_upsert(spark: SparkSession, catalog_root: str, log_root: str, nam
         create_if_absent(spark, namespace, location, spec)
     t = {n: f"{namespace}.{n}" for n in ("songs", "artists", "users", "time", "songplays")}
 
-    songs = insert_if_absent(spark.table(t["songs"]), catalog, ["song_id"], ["file_path"] + music.SONG_COLUMNS, music.SONG_COLUMNS)
-    replace_table(spark, t["songs"], songs, f"{location}/songs")
+    # Stored rows always win an insert-if-absent, so only rows with new keys are
+    # appended; the stored table is read for its keys, never rewritten.
+    songs = first_per_key(catalog, ["song_id"], ["file_path"] + music.SONG_COLUMNS, music.SONG_COLUMNS)
+    _append_table(spark, t["songs"], absent_keys(spark.table(t["songs"]), songs, ["song_id"]))
 
-    art_batch = catalog.select(
-        "file_path", "artist_id", F.col("artist_name").alias("name"), F.col("artist_location").alias("location"),
-        F.col("artist_latitude").alias("latitude"), F.col("artist_longitude").alias("longitude"),
-    )
-    artists = insert_if_absent(spark.table(t["artists"]), art_batch, ["artist_id"], ["file_path"] + music.ARTIST_COLUMNS, music.ARTIST_COLUMNS)
-    replace_table(spark, t["artists"], artists, f"{location}/artists")
+    artists = music.artists_first_file(catalog)
+    _append_table(spark, t["artists"], absent_keys(spark.table(t["artists"]), artists, ["artist_id"]))
+
+    tcols = TIME_MS_SPEC.columns
+    _append_table(spark, t["time"], absent_keys(spark.table(t["time"]), music.time_millis(logs).select(*tcols), ["start_time"]))
 
+    # Users change level, so their table is merged and swapped.
     users = upsert_columns(spark.table(t["users"]), music.user_rows(logs), ["user_id"], ["level"], LOG_ORDER, music.USER_COLUMNS)
     replace_table(spark, t["users"], users, f"{location}/users")
 
-    tcols = TIME_MS_SPEC.columns
-    time_rows = insert_if_absent(spark.table(t["time"]), music.time_millis(logs), ["start_time"], tcols, tcols)
-    replace_table(spark, t["time"], time_rows, f"{location}/time")
-
     after = next_id_after(spark.table(t["songplays"]))
     fact = music.songplays_exact(logs, catalog, after=after)
     fact.select(*SONGPLAYS_SPEC.columns).write.insertInto(t["songplays"])
@@ -279,7 +277,8 @@ def build_star_interval(
     staged_songs = catalog.cache()
 
     fact_batch = music.songplays_rounded(staged, staged_songs)
-    _append_table(spark, t["songplays"], new_keys(spark.table(t["songplays"]), fact_batch, "songplay_id"))
+    fresh = new_keys(spark.table(t["songplays"]), fact_batch, "songplay_id", time_col="start_time")
+    _append_table(spark, t["songplays"], fresh)
     _append_table(spark, t["users"], new_rows(spark.table(t["users"]), music.users_distinct(staged)))
     _append_table(spark, t["songs"], new_rows(spark.table(t["songs"]), music.songs_dim(staged_songs)))
     _append_table(spark, t["artists"], new_rows(spark.table(t["artists"]), music.artists_dim(staged_songs)))
