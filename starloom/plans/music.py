@@ -171,11 +171,18 @@ def songplays_exact(log: DataFrame, catalog: DataFrame, after: int | None = None
 
 
 def songplays_by_artist(log: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Staged preset: one row per trimmed play and catalog song by that artist, ids from 0."""
-    pairs = match_by_artist(plays(log, trimmed=True), catalog)
-    order = ["ts", "sessionId", "itemInSession", "song_id", "artist_id"] + [
-        c for c in LOG_ORDER if c not in ("ts", "sessionId", "itemInSession")
-    ]
+    """Staged preset: one row per trimmed play and catalog song by that artist, ids from 0.
+
+    Ids follow (ts, sessionId, itemInSession, song_id, artist_id, remaining play
+    columns). The plays are numbered first in full log order; among pairs equal in
+    the leading five keys that number orders exactly as the remaining columns do,
+    so the much larger pair table is sorted on six narrow keys and carries only
+    the fact columns.
+    """
+    numbered = sequence_key(plays(log, trimmed=True), LOG_ORDER, start=0, name="_play")
+    narrow = numbered.select("ts", "sessionId", "itemInSession", "userId", "level", "location", "userAgent", "artist", "_play")
+    pairs = match_by_artist(narrow, catalog)
+    order = ["ts", "sessionId", "itemInSession", "song_id", "artist_id", "_play"]
     keyed = sequence_key(pairs, order, start=0)
     return _fact_columns(keyed, from_epoch_millis_truncated("ts"), F.col("userId").cast("string"))
 
