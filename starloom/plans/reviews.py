@@ -151,8 +151,13 @@ def dim_product(clean_prod: DataFrame, literal: bool = False) -> DataFrame:
     )
 
 
-def dim_user(clean_rev: DataFrame) -> DataFrame:
-    """One row per reviewer: the name on their latest review (ties: greatest name)."""
+def dim_user(clean_rev: DataFrame, literal: bool = False) -> DataFrame:
+    """One row per reviewer: the name on their latest review (ties: greatest name).
+
+    ``literal=True`` keeps one row per review, as the first version did.
+    """
+    if literal:
+        return clean_rev.select("user_id", F.col("reviewerName").alias("user_name"))
     latest = F.max(F.struct("review_ts", "reviewerName")).alias("_l")
     return (
         clean_rev.where(F.col("user_id").isNotNull())
@@ -162,7 +167,10 @@ def dim_user(clean_rev: DataFrame) -> DataFrame:
     )
 
 
-def _hashed_dim(products: DataFrame, source: str, key: str, label: str) -> DataFrame:
+def _hashed_dim(products: DataFrame, source: str, key: str, label: str, literal: bool = False) -> DataFrame:
+    if literal:
+        # One row per product record, nulls included, as first written.
+        return products.select(attribute_hash_key(source).alias(key), F.col(source).alias(label))
     return (
         products.where(F.col(source).isNotNull())
         .select(source)
@@ -171,16 +179,16 @@ def _hashed_dim(products: DataFrame, source: str, key: str, label: str) -> DataF
     )
 
 
-def dim_brand(products: DataFrame) -> DataFrame:
-    return _hashed_dim(products, "brand", "brand_id", "brand")
+def dim_brand(products: DataFrame, literal: bool = False) -> DataFrame:
+    return _hashed_dim(products, "brand", "brand_id", "brand", literal)
 
 
-def dim_category(products: DataFrame) -> DataFrame:
-    return _hashed_dim(products, "main_cat", "category_id", "category")
+def dim_category(products: DataFrame, literal: bool = False) -> DataFrame:
+    return _hashed_dim(products, "main_cat", "category_id", "category", literal)
 
 
-def dim_fit(products: DataFrame) -> DataFrame:
-    return _hashed_dim(products, "fit", "fit_id", "fit")
+def dim_fit(products: DataFrame, literal: bool = False) -> DataFrame:
+    return _hashed_dim(products, "fit", "fit_id", "fit", literal)
 
 
 # ---------------------------------------------------------------- fit votes
@@ -228,6 +236,15 @@ def fit_votes(products: DataFrame) -> DataFrame:
     )
 
 
+def fit_vote_map(products: DataFrame) -> DataFrame:
+    """Each parseable fit as one map of label to vote count (the per-fit form of ``fit_votes``)."""
+    return (
+        fit_votes(products)
+        .groupBy("fit_id")
+        .agg(F.map_from_entries(F.array_sort(F.collect_list(F.struct("label", "votes")))).alias("votes"))
+    )
+
+
 def fit_vote_rejects(products: DataFrame) -> DataFrame:
     """Fits with span texts that cannot be paired into label and integer count."""
     t = _fit_pairs(products).where(~F.col("_ok") & (F.col("_n") > 0))

@@ -157,6 +157,12 @@ def time_from_fact(spark, root):
     return music.time_from_fact(fact)
 
 
+def time_from_fact_literal(spark, root):
+    """The interval time table as first written: one row per fact row."""
+    fact = music.songplays_rounded(_log(spark, root), _catalog(spark, root))
+    return music.time_from_fact(fact, literal=True)
+
+
 # ---------------------------------------------------------------- matches and facts
 
 
@@ -415,6 +421,11 @@ def dim_product(spark, root):
     return _write_read(spark, reviews.dim_product(cp), "dim_product", ["year", "month"])
 
 
+def dim_product_literal(spark, root):
+    """The product dimension as first written: one row per product record."""
+    return reviews.dim_product(reviews.clean_products(_products(spark, root)), literal=True)
+
+
 def dim_user(spark, root):
     return reviews.dim_user(reviews.clean_reviews(_reviews(spark, root)))
 
@@ -435,6 +446,10 @@ def fit_votes(spark, root):
     return reviews.fit_votes(_products(spark, root))
 
 
+def fit_vote_map(spark, root):
+    return reviews.fit_vote_map(_products(spark, root))
+
+
 def fit_vote_rejects(spark, root):
     return reviews.fit_vote_rejects(_products(spark, root))
 

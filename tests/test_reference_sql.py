@@ -36,6 +36,8 @@ CASES = {
     "time_named": runs.time_named,
     "time_named_literal": runs.time_named_literal,
     "time_from_fact": runs.time_from_fact,
+    "time_from_fact_literal": runs.time_from_fact_literal,
+    "dim_product_literal": runs.dim_product_literal,
     "write_partitioned": runs.write_partitioned_run,
     "conform_to_schema": runs.conform_to_schema,
     "insert_if_absent": runs.insert_if_absent,
@@ -90,3 +92,9 @@ def test_lake_fact_without_ids(spark, sf_small):
     assert got == want, diff(got, want)
     ids = [r[0] for r in df.select("songplay_id").collect()]
     assert len(ids) == len(set(ids)) and min(ids) >= 0
+
+
+def test_fit_vote_map_matches_pairs(spark, sf_small):
+    pairs = {(r.fit_id, r.label): r.votes for r in runs.fit_votes(spark, sf_small).collect()}
+    maps = {(r.fit_id, k): v for r in runs.fit_vote_map(spark, sf_small).collect() for k, v in r.votes.items()}
+    assert maps == pairs
