@@ -68,10 +68,15 @@ def _is_one_object(arr: Column) -> Column:
     return arr.isNotNull() & (F.size(arr) == 1) & arr[0].isNotNull()
 
 
+def _not_blank(line: Column) -> Column:
+    """Neither empty nor white space only."""
+    return ~line.rlike(r"^\s*$")
+
+
 def good_lines(lines: DataFrame) -> DataFrame:
     """Lines that hold exactly one complete JSON object (blank and broken lines dropped)."""
     probe = T.StructType([T.StructField("_", T.StringType())])
-    return lines.where((F.trim(F.col("line")) != "") & _is_one_object(_one_object(F.col("line"), probe)))
+    return lines.where(_not_blank(F.col("line")) & _is_one_object(_one_object(F.col("line"), probe)))
 
 
 def parse_json_lines(lines: DataFrame, schema: T.StructType = LOG_SCHEMA) -> tuple[DataFrame, DataFrame]:
@@ -83,7 +88,7 @@ def parse_json_lines(lines: DataFrame, schema: T.StructType = LOG_SCHEMA) -> tup
     read as text, then cast, so quoted numbers still load and non-numbers give null.
     """
     as_text = text_schema(schema)
-    parsed = lines.where(F.trim(F.col("line")) != "").withColumn("_arr", _one_object(F.col("line"), as_text))
+    parsed = lines.where(_not_blank(F.col("line"))).withColumn("_arr", _one_object(F.col("line"), as_text))
     good_cond = _is_one_object(F.col("_arr"))
     good = parsed.where(good_cond).select(
         "file_name", "line_no", *[_typed(F.col("_arr")[0][f.name], f.dataType).alias(f.name) for f in schema.fields]

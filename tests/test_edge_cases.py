@@ -300,7 +300,7 @@ def test_line_numbers_across_splits(spark):
 
 def test_json_lines_with_pretty_record(spark):
     # Made-up log lines: two good records, one pretty-printed record, one cut-off line.
-    lines = ['{"sessionId": "5", "ts": 10, "UserId": "3"}', "{", '  "ts": 11', "}", '{"ts": 12, "song": "x"}', '{"ts": 13, "so', ""]
+    lines = ['{"sessionId": "5", "ts": 10, "UserId": "3"}', "{", '  "ts": 11', "}", '{"ts": 12, "song": "x"}', '{"ts": 13, "so', "", " \t "]
     df = spark.createDataFrame([("f", i + 1, l) for i, l in enumerate(lines)], "file_name string, line_no long, line string")
     good, rejects = parse_json_lines(df)
     g = {r.line_no: r for r in good.collect()}
@@ -318,3 +318,31 @@ def test_csv_round_trip(spark):
     r = scan_csv_dir(spark, folder).first()
     assert r.artist == 'Zé "Q", Jr' and r.location == " Town, ST " and r.userId is None
     assert r.ts == 1610040000000 and r.registration == 1610040000000.0 and r.itemInSession == 3
+
+
+def test_sequence_of_nothing(spark):
+    empty = spark.createDataFrame([], "a int, b string")
+    assert sequence_key(empty, ["a", "b"], start=1, name="k").count() == 0
+
+
+def test_staging_by_paths_keeps_number_text(spark):
+    # Made-up log records: a number with a trailing .0, a quoted id, a key in other case.
+    from starloom.schemas import EVENT_JSON_PATHS, STAGING_EVENTS_SCHEMA
+    from starloom.sources.json import stage_json_by_paths
+
+    lines = spark.createDataFrame(
+        [('{"registration": 1559254001000.0, "sessionId": "12", "UserId": "4", "userId": "", "length": 234.0393, "ts": 1610398971713}',)],
+        "line string",
+    )
+    r = stage_json_by_paths(lines, EVENT_JSON_PATHS, STAGING_EVENTS_SCHEMA).first()
+    assert r.registration == "1559254001000.0" and r.length == "234.0393"
+    assert r.session_id == 12 and r.user_id is None and r.ts == 1610398971713
+
+
+def test_conform_by_position_never_fails(spark):
+    from starloom.operators.sinks import conform_to_schema
+
+    df = spark.createDataFrame([("x", 1.57788e12, "")], "a string, b double, c string")
+    target = T.StructType([T.StructField("p", T.StringType()), T.StructField("q", T.StringType()), T.StructField("r", T.IntegerType())])
+    r = conform_to_schema(df, target).first()
+    assert (r.p, r.q, r.r) == ("x", "1577880000000.0", None)
