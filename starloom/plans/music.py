@@ -130,7 +130,7 @@ def time_named(log: DataFrame) -> DataFrame:
 
 
 def time_named_literal(log: DataFrame) -> DataFrame:
-    """The lake time table as first written: one row per play, no key, no deduplication."""
+    """Legacy lake time table: one row per play, no key, no deduplication."""
     parts = calendar_parts(F.col("ts"), "name")
     return plays(log).select(*[c.alias(n) for n, c in parts.items()])
 

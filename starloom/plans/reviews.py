@@ -31,7 +31,7 @@ from starloom.schemas import PRODUCT_COLUMNS, REVIEW_COLUMNS
 def clean_products(raw: DataFrame, literal: bool = False) -> DataFrame:
     """Product records with parsed date, merged text, first price and rank, hash keys.
 
-    ``literal=True`` reproduces the first version of the cleaning: price and rank
+    ``literal=True`` applies the legacy cleaning rules: price and rank
     from the first ``digits.digits`` match, price rounded to a whole number, so
     ``$1,249.50`` gives 250 and rank is never an integer.
     """
@@ -131,7 +131,7 @@ DIM_PRODUCT_COLUMNS = [
 def dim_product(clean_prod: DataFrame, literal: bool = False) -> DataFrame:
     """One row per asin; when records differ, one whole record is picked (the smallest).
 
-    ``literal=True`` keeps every record, as the first version did.
+    ``literal=True`` gives the legacy form that keeps every record.
     """
     rows = clean_prod.select(
         "asin", "brand_id", F.col("description_merged").alias("description"), "details",
@@ -154,7 +154,7 @@ def dim_product(clean_prod: DataFrame, literal: bool = False) -> DataFrame:
 def dim_user(clean_rev: DataFrame, literal: bool = False) -> DataFrame:
     """One row per reviewer: the name on their latest review (ties: greatest name).
 
-    ``literal=True`` keeps one row per review, as the first version did.
+    ``literal=True`` gives the legacy form with one row per review.
     """
     if literal:
         return clean_rev.select("user_id", F.col("reviewerName").alias("user_name"))
@@ -169,7 +169,7 @@ def dim_user(clean_rev: DataFrame, literal: bool = False) -> DataFrame:
 
 def _hashed_dim(products: DataFrame, source: str, key: str, label: str, literal: bool = False) -> DataFrame:
     if literal:
-        # One row per product record, nulls included, as first written.
+        # Legacy form: one row per product record, nulls included.
         return products.select(attribute_hash_key(source).alias(key), F.col(source).alias(label))
     return (
         products.where(F.col(source).isNotNull())

@@ -1,4 +1,4 @@
--- Product cleaning as first written: price from the first digits.digits match, rounded; no rank.
+-- Legacy product cleaning: price from the first digits.digits match, rounded; no rank.
 SELECT asin,
        CAST(coalesce(try_strptime(date, '%b %d, %Y'), try_strptime(date, '%B %d, %Y'), try_strptime(date, '%m %d, %Y')) AS DATE) AS product_date,
        TRY_CAST(nullif(regexp_extract(price, '(\d+\.\d+)', 1), '') AS DECIMAL(10,0)) AS first_price,

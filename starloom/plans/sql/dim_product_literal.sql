@@ -1,4 +1,4 @@
--- The product dimension as first written: one row per product record.
+-- Legacy product dimension: one row per product record.
 WITH c AS (
   SELECT asin, sha256(brand) AS brand_id,
          coalesce(array_to_string(list_filter(description, lambda x: x IS NOT NULL), ' '), '') AS description,

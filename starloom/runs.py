@@ -158,7 +158,7 @@ def time_from_fact(spark, root):
 
 
 def time_from_fact_literal(spark, root):
-    """The interval time table as first written: one row per fact row."""
+    """Legacy interval time table: one row per fact row."""
     fact = music.songplays_rounded(_log(spark, root), _catalog(spark, root))
     return music.time_from_fact(fact, literal=True)
 
@@ -422,7 +422,7 @@ def dim_product(spark, root):
 
 
 def dim_product_literal(spark, root):
-    """The product dimension as first written: one row per product record."""
+    """Legacy product dimension: one row per product record."""
     return reviews.dim_product(reviews.clean_products(_products(spark, root)), literal=True)
 
 

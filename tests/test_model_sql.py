@@ -5,8 +5,8 @@ from __future__ import annotations
 import pytest
 
 from starloom import runs
-from starloom.plans import sql as reference_sql
-from tests.reference import bag_of_spark, bag_of_sql, diff, duck
+from starloom.plans import sql as model_sql
+from tests.bags import bag_of_spark, bag_of_sql, diff, duck
 
 # Model run and the SQL file that states its result.
 CASES = {
@@ -66,21 +66,21 @@ CASES = {
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, sf_small, name):
+def test_matches_model_sql(spark, sf_small, name):
     df = CASES[name](spark, sf_small)
     cols = df.columns
     got = bag_of_spark(df, cols)
-    want = bag_of_sql(duck(sf_small), reference_sql.load(name), cols)
+    want = bag_of_sql(duck(sf_small), model_sql.load(name), cols)
     assert got == want, diff(got, want)
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
+def test_matches_model_sql_on_odd_rows(spark, odd_dir, name):
     """The same on tables with nulls, repeated rows and repeated keys."""
     df = CASES[name](spark, odd_dir)
     cols = df.columns
     got = bag_of_spark(df, cols)
-    want = bag_of_sql(duck(odd_dir), reference_sql.load(name), cols)
+    want = bag_of_sql(duck(odd_dir), model_sql.load(name), cols)
     assert got == want, diff(got, want)
 
 
@@ -88,7 +88,7 @@ def test_lake_fact_without_ids(spark, sf_small):
     df = runs.songplays_by_title(spark, sf_small)
     cols = [c for c in df.columns if c != "songplay_id"]
     got = bag_of_spark(df, cols)
-    want = bag_of_sql(duck(sf_small), reference_sql.load("songplays_by_title_without_ids"), cols)
+    want = bag_of_sql(duck(sf_small), model_sql.load("songplays_by_title_without_ids"), cols)
     assert got == want, diff(got, want)
     ids = [r[0] for r in df.select("songplay_id").collect()]
     assert len(ids) == len(set(ids)) and min(ids) >= 0
