@@ -13,16 +13,42 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starloom.session import work_dir
 
 _ROW_BITS = 33
 
 
+# Characters of the first text column kept in the range-partitioning key.
+RANGE_TEXT_PREFIX = 32
+
+
 def _order_cols(order: list[str]) -> list[Column]:
     return [F.col(c).asc_nulls_first() for c in order]
 
 
+def _range_key(df: DataFrame, order: list[str]) -> list[Column]:
+    """A narrow key whose order never contradicts ``order``, for range partitioning.
+
+    Range partitioning samples its key to the driver, so the key must stay small
+    even when the order ends in long text. The key takes the leading fixed-width
+    columns and then the first text column cut to a prefix, and stops there: for
+    rows a < b in ``order`` the key of a is never above the key of b, so rows are
+    split into ordered ranges and each range is then sorted on the full order.
+    """
+    key = []
+    for c in order:
+        t = df.schema[c].dataType
+        if isinstance(t, T.StringType):
+            key.append(F.substring(F.col(c), 1, RANGE_TEXT_PREFIX).asc_nulls_first())
+            break
+        if not isinstance(t, (T.NumericType, T.DateType, T.TimestampType, T.BooleanType)):
+            break
+        key.append(F.col(c).asc_nulls_first())
+    return key or _order_cols(order[:1])
+
+
 def sequence_key(
     df: DataFrame,
     order: list[str],
@@ -40,7 +66,7 @@ def sequence_key(
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     path = f"{work_dir(spark, 'sequence')}/numbered"
     (
-        df.repartitionByRange(parts, *_order_cols(order))
+        df.repartitionByRange(parts, *_range_key(df, order))
         .sortWithinPartitions(*_order_cols(order))
         .withColumn("_rid", F.monotonically_increasing_id())
         .write.parquet(path)

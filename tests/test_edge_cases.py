@@ -346,3 +346,11 @@ def test_conform_by_position_never_fails(spark):
     target = T.StructType([T.StructField("p", T.StringType()), T.StructField("q", T.StringType()), T.StructField("r", T.IntegerType())])
     r = conform_to_schema(df, target).first()
     assert (r.p, r.q, r.r) == ("x", "1577880000000.0", None)
+
+
+def test_sequence_orders_past_the_range_key(spark):
+    # Text that differs only after the range-key prefix must still be numbered in full order.
+    rows = spark.createDataFrame([(1, "x" * 40 + f"{i:04d}") for i in (7, 3, 9, 1, 5, 2)] + [(0, "z")], "a int, s string")
+    got = [(r.k, r.s) for r in sequence_key(rows, ["a", "s"], start=1, name="k").orderBy("k").collect()]
+    assert [s for _, s in got] == sorted([s for _, s in got], key=lambda x: (x != "z", x))
+    assert [k for k, _ in got] == list(range(1, 8))
