@@ -33,6 +33,17 @@ def write_partitioned(df: DataFrame, path: str, by: list[str], mode: str = "over
     df.hint("rebalance", *by).write.mode(mode).partitionBy(*by).parquet(path)
 
 
+def stage_parquet(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` once as Parquet and read it back.
+
+    Raw text inputs used by several outputs are parsed once this way; each later
+    read is columnar, pruned to the columns it needs, and has no lineage to the
+    raw files.
+    """
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def partition_counts(spark: SparkSession, path: str, by: list[str], schema: T.StructType | None = None) -> DataFrame:
     """Read a partitioned dataset back: one row per partition with its row count."""
     reader = spark.read

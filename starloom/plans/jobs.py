@@ -26,6 +26,7 @@ from starloom.operators.sinks import (
     replace_table,
     reset_tables,
     save_table,
+    stage_parquet,
     write_csv_quoted,
     write_partitioned,
 )
@@ -78,8 +79,9 @@ def build_star_upsert(spark: SparkSession, catalog_root: str, log_root: str, nam
     and gender from the first play, level from the last. Time: new start times
     only. Songplays: appended with ids continuing after the stored maximum.
     """
-    catalog = scan_json_tree(spark, catalog_root, CATALOG_SCHEMA)
-    logs = scan_log_files(spark, log_root)
+    # Each raw input is parsed once; the five tables read the staged copies.
+    catalog = stage_parquet(scan_json_tree(spark, catalog_root, CATALOG_SCHEMA), f"{location}/_staged/catalog-{uuid.uuid4().hex[:8]}")
+    logs = stage_parquet(scan_log_files(spark, log_root), f"{location}/_staged/log-{uuid.uuid4().hex[:8]}")
     for spec in (SONGS_SPEC, ARTISTS_SPEC, USERS_SPEC, TIME_MS_SPEC, SONGPLAYS_SPEC):
         create_if_absent(spark, namespace, location, spec)
     t = {n: f"{namespace}.{n}" for n in ("songs", "artists", "users", "time", "songplays")}
@@ -322,8 +324,9 @@ def build_review_star(spark: SparkSession, products_root: str, reviews_root: str
     Key violations of the fact (null or repeated review_id) are written as reports
     next to the data and logged; they do not fail the job.
     """
-    products = read_products(spark, products_root)
-    revs = read_reviews(spark, reviews_root)
+    # Each raw input is parsed once; the six datasets read the staged copies.
+    products = stage_parquet(read_products(spark, products_root), f"{out}/_staged/products-{uuid.uuid4().hex[:8]}")
+    revs = stage_parquet(read_reviews(spark, reviews_root), f"{out}/_staged/reviews-{uuid.uuid4().hex[:8]}")
     cp = reviews.clean_products(products)
     cr = reviews.clean_reviews(revs)
     data = {
