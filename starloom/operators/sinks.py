@@ -64,13 +64,13 @@ CSV_QUOTED_OPTIONS = {
 }
 
 
-def write_csv_quoted(df: DataFrame, path: str) -> None:
+def write_csv_quoted(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """CSV with a header, every field quoted, inner quotes doubled, nothing trimmed."""
     text = df.select(*[
         (number_text(F.col(f.name)) if isinstance(f.dataType, (T.DoubleType, T.FloatType)) else F.col(f.name).cast("string")).alias(f.name)
         for f in df.schema.fields
     ])
-    text.write.mode("overwrite").options(**CSV_QUOTED_OPTIONS).csv(path)
+    text.write.mode(mode).options(**CSV_QUOTED_OPTIONS).csv(path)
 
 
 def read_csv_quoted(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
@@ -179,7 +179,9 @@ def load_dimension(spark: SparkSession, df: DataFrame, table: str, truncate: boo
     df.select(*cols).write.insertInto(table, overwrite=truncate)
 
 
-def write_keyed(df: DataFrame, name: str, path: str, bucket_key: list[str], sort_key: list[str], buckets: int) -> None:
+def write_keyed(
+    df: DataFrame, name: str, path: str, bucket_key: list[str], sort_key: list[str], buckets: int, mode: str = "errorifexists"
+) -> None:
     """Save a query-shaped table co-located by ``bucket_key`` and sorted within buckets.
 
     Rows are hash-partitioned on the bucket key into ``buckets`` buckets, each
@@ -190,7 +192,7 @@ def write_keyed(df: DataFrame, name: str, path: str, bucket_key: list[str], sort
     """
     (
         df.hint("rebalance", buckets, *bucket_key)
-        .write.mode("overwrite")
+        .write.mode(mode)
         .format("parquet")
         .option("path", path)
         .bucketBy(buckets, *bucket_key)
