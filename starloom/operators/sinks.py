@@ -10,6 +10,7 @@ assumed; the repoint is not atomic across tables.
 from __future__ import annotations
 
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,14 +24,31 @@ def write_parquet(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
+@contextmanager
+def _session_conf(spark: SparkSession, key: str, value: str):
+    """Set a SQL setting for the duration of one action, then restore it."""
+    old = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if old is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, old)
+
+
 def write_partitioned(df: DataFrame, path: str, by: list[str], mode: str = "overwrite") -> None:
     """Write a dataset split into ``by`` folders.
 
-    A ``rebalance`` on the partition columns first sends each folder's rows to a few
-    tasks, so a run writes a few files per folder instead of one per task per folder;
-    AQE splits a folder that holds too many rows for one task.
+    A ``rebalance`` on the partition columns first sends each folder's rows to one
+    task, so a run writes one file per folder instead of one per task per folder;
+    AQE still splits a folder that holds too many rows for one task. Merging small
+    shuffle partitions is turned off for this write: with many small folders the
+    cost is per file, and merging would leave a single task to create them all.
     """
-    df.hint("rebalance", *by).write.mode(mode).partitionBy(*by).parquet(path)
+    with _session_conf(df.sparkSession, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        df.hint("rebalance", *by).write.mode(mode).partitionBy(*by).parquet(path)
 
 
 def stage_parquet(df: DataFrame, path: str) -> DataFrame:
