@@ -170,6 +170,14 @@ def songplays_exact(log: DataFrame, catalog: DataFrame, after: int | None = None
     return _fact_columns(keyed, from_epoch_millis("ts"), F.col("userId"))
 
 
+def matched_plays(log: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The upsert-preset fact without its ids: one row per play with user and song.
+
+    Enough for counts over the fact; skips the total sort that dense ids need.
+    """
+    return match_first(plays(log), catalog).select(F.col("userId").alias("user_id"), "song_id", "artist_id")
+
+
 def songplays_by_artist(log: DataFrame, catalog: DataFrame) -> DataFrame:
     """Staged preset: one row per trimmed play and catalog song by that artist, ids from 0.
 

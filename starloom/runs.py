@@ -229,10 +229,9 @@ def songplays_rounded(spark, root):
 
 
 def top_songs(spark, root):
-    """The 100 most-played titles of the upsert star."""
+    """The 100 most-played titles of the upsert star (ids play no part in the count)."""
     log, cat = _log(spark, root), _catalog(spark, root)
-    fact = music.songplays_exact(log, cat)
-    return music.top_songs(fact, music.songs_first_file(cat), 100)
+    return music.top_songs(music.matched_plays(log, cat), music.songs_first_file(cat), 100)
 
 
 def join_dimension(spark, root):
