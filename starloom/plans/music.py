@@ -30,7 +30,7 @@ from starloom.operators.filters import plays, with_known_user
 from starloom.operators.keys import sequence_key, unique_key
 from starloom.operators.matching import match_by_artist, match_by_title, match_first, match_rounded
 from starloom.operators.merge import first_per_key, upsert_columns
-from starloom.schemas import LOG_ORDER, LOG_TABLE_COLUMNS
+from starloom.schemas import LOG_ORDER
 
 SONG_COLUMNS = ["song_id", "title", "artist_id", "year", "duration"]
 ARTIST_COLUMNS = ["artist_id", "name", "location", "latitude", "longitude"]
@@ -247,6 +247,3 @@ def songplays_with_titles(fact: DataFrame, songs: DataFrame) -> DataFrame:
     return fact.where(F.col("song_id").isNotNull()).join(
         songs.select("song_id", "title"), "song_id", "inner"
     ).select("songplay_id", "song_id", "title")
-
-
-LOG_COLUMNS_ALL = LOG_TABLE_COLUMNS
