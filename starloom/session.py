@@ -54,17 +54,25 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
-def relative_path(path_col, root: str):
-    """Column: the file path of ``path_col`` relative to ``root``.
+def qualified_root(spark: SparkSession, root: str) -> str:
+    """The encoded absolute path part of ``root`` as its file system names it."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(root)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return str(fs.makeQualified(p).toUri().getRawPath()).rstrip("/")
 
-    ``_metadata.file_path`` is a qualified URI (``file:/...``, ``s3a://...``), so the
-    root is matched by its last path segments rather than by exact prefix text.
+
+def relative_path(spark: SparkSession, path_col, root: str):
+    """Column: the file path of ``path_col`` (a file URI) relative to ``root``.
+
+    ``_metadata.file_path`` is a qualified, percent-encoded URI (``file:/...``,
+    ``s3a://bucket/...``). Its path part must start with the qualified root; the rest
+    is percent-decoded (a literal ``+`` stays ``+``). Paths outside the root give null.
     """
     from pyspark.sql import functions as F
 
-    marker = root.rstrip("/").split("://")[-1]
-    if marker.startswith("file:"):
-        marker = marker[len("file:"):]
-    marker = marker.rstrip("/") + "/"
-    pos = F.locate(marker, path_col)
-    return F.when(pos > 0, path_col.substr(pos + F.lit(len(marker)), F.lit(1 << 30)))
+    prefix = qualified_root(spark, root) + "/"
+    path_part = F.regexp_extract(path_col, r"^[A-Za-z][A-Za-z0-9+.\-]*:(?://[^/]*)?(/.*)$", 1)
+    rest = path_part.substr(F.lit(len(prefix) + 1), F.lit(1 << 30))
+    decoded = F.url_decode(F.regexp_replace(rest, r"\+", "%2B"))
+    return F.when(path_part.startswith(prefix), decoded)

@@ -24,7 +24,7 @@ def scan_json_tree(spark: SparkSession, root: str, schema: T.StructType = CATALO
         .option("multiLine", "true")
         .json(root)
     )
-    return df.select(relative_path(F.col("_metadata.file_path"), root).alias("file_path"), *schema.fieldNames())
+    return df.select(relative_path(spark, F.col("_metadata.file_path"), root).alias("file_path"), *schema.fieldNames())
 
 
 def scan_log_files(spark: SparkSession, root: str, glob: str = "*.json", schema: T.StructType = LOG_SCHEMA) -> DataFrame:
@@ -35,7 +35,7 @@ def scan_log_files(spark: SparkSession, root: str, glob: str = "*.json", schema:
         .option("pathGlobFilter", glob)
         .json(root)
     )
-    return df.select(*schema.fieldNames(), relative_path(F.col("_metadata.file_path"), root).alias("file_name"))
+    return df.select(*schema.fieldNames(), relative_path(spark, F.col("_metadata.file_path"), root).alias("file_name"))
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

@@ -50,7 +50,7 @@ def read_lines(spark: SparkSession, root: str, glob: str = "*") -> DataFrame:
         offsets = F.broadcast(offsets)
     numbered = raw.join(offsets, ["_path", "_block"], "inner")
     return numbered.select(
-        relative_path(F.col("_path"), root).alias("file_name"),
+        relative_path(spark, F.col("_path"), root).alias("file_name"),
         (F.col("_before") + (F.col("_rid") - F.col("_first")) + 1).cast("bigint").alias("line_no"),
         "line",
     )

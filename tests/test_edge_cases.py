@@ -354,3 +354,14 @@ def test_sequence_orders_past_the_range_key(spark):
     got = [(r.k, r.s) for r in sequence_key(rows, ["a", "s"], start=1, name="k").orderBy("k").collect()]
     assert [s for _, s in got] == sorted([s for _, s in got], key=lambda x: (x != "z", x))
     assert [k for k, _ in got] == list(range(1, 8))
+
+
+def test_file_names_relative_to_odd_roots(spark):
+    # Folder and file names with spaces, plus signs and a repeated root name.
+    base = tempfile.mkdtemp(prefix="data-")
+    root = os.path.join(base, "data a+b", "data")
+    os.makedirs(os.path.join(root, "sub dir"))
+    with open(os.path.join(root, "sub dir", "x y+z.txt"), "w") as fh:
+        fh.write("one\ntwo\n")
+    got = sorted((r.file_name, r.line_no, r.line) for r in read_lines(spark, root, "*.txt").collect())
+    assert got == [("sub dir/x y+z.txt", 1, "one"), ("sub dir/x y+z.txt", 2, "two")]
