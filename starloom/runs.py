@@ -18,10 +18,9 @@ from pyspark.sql import types as T
 
 from starloom.functions.keys import attribute_hash_key, composite_hash_key, play_hash_key
 from starloom.functions.time import from_epoch_millis, from_epoch_millis_truncated
-from starloom.operators import quality
+from starloom.operators import matching, quality
 from starloom.operators.filters import filter_plays, filter_plays_trimmed, plays
 from starloom.operators.keys import sequence_key, unique_key
-from starloom.operators.matching import find_song as find_song_rows
 from starloom.operators.merge import first_per_key, insert_if_absent as insert_if_absent_rows
 from starloom.operators.merge import upsert_columns as upsert_columns_rows
 from starloom.operators.sinks import (
@@ -184,8 +183,8 @@ def find_song(spark, root):
     params = find_song_params(_log(spark, root))
     cat = _catalog(spark, root)
     if params is None:
-        return find_song_rows(cat, None, None, None)
-    return find_song_rows(cat, *params)
+        return matching.find_song(cat, None, None, None)
+    return matching.find_song(cat, *params)
 
 
 def match_first(spark, root):
@@ -194,21 +193,15 @@ def match_first(spark, root):
 
 
 def match_by_artist(spark, root):
-    from starloom.operators.matching import match_by_artist as rows
-
-    return music.match_columns(rows(plays(_log(spark, root), trimmed=True), _catalog(spark, root)))
+    return music.match_columns(matching.match_by_artist(plays(_log(spark, root), trimmed=True), _catalog(spark, root)))
 
 
 def match_by_title(spark, root):
-    from starloom.operators.matching import match_by_title as rows
-
-    return music.match_columns(rows(plays(_log(spark, root)), music.songs_dim(_catalog(spark, root))))
+    return music.match_columns(matching.match_by_title(plays(_log(spark, root)), music.songs_dim(_catalog(spark, root))))
 
 
 def match_rounded(spark, root):
-    from starloom.operators.matching import match_rounded as rows
-
-    return music.match_columns(rows(plays(_log(spark, root)), _catalog(spark, root)))
+    return music.match_columns(matching.match_rounded(plays(_log(spark, root)), _catalog(spark, root)))
 
 
 def songplays_exact(spark, root):
