@@ -216,8 +216,8 @@ def _fit_pairs(products: DataFrame) -> DataFrame:
     return t.withColumn("_n", n).withColumn("_ok", well_formed)
 
 
-def fit_votes(products: DataFrame) -> DataFrame:
-    """One row per fit and label with its vote count; a repeated label keeps its last count."""
+def _last_pairs(products: DataFrame) -> DataFrame:
+    """Parseable fits with ``_last``: their (label, votes) pairs, a repeated label's last one kept."""
     t = _fit_pairs(products).where(F.col("_ok") & (F.col("_n") > 0))
     pairs = F.transform(
         F.sequence(F.lit(0), (F.col("_n") / 2).cast("int") - 1),
@@ -227,22 +227,27 @@ def fit_votes(products: DataFrame) -> DataFrame:
             i.alias("pos"),
         ),
     )
-    exploded = t.select("fit_id", F.explode(pairs).alias("p"))
-    # A repeated label keeps the count of its last pair.
-    return (
-        exploded.groupBy("fit_id", F.col("p.label").alias("label"))
-        .agg(F.max(F.struct(F.col("p.pos"), F.col("p.votes"))).alias("_l"))
-        .select("fit_id", "label", F.col("_l.votes").alias("votes"))
+    t = t.withColumn("_pairs", pairs)
+    # A repeated label keeps the count of its last pair: drop pairs whose label
+    # comes again later. All pairs of a fit are in one row, so no shuffle is needed.
+    last = F.filter(
+        F.col("_pairs"),
+        lambda p: ~F.exists(F.col("_pairs"), lambda q: (q["label"] == p["label"]) & (q["pos"] > p["pos"])),
+    )
+    return t.select("fit_id", last.alias("_last"))
+
+
+def fit_votes(products: DataFrame) -> DataFrame:
+    """One row per fit and label with its vote count; a repeated label keeps its last count."""
+    return _last_pairs(products).select("fit_id", F.explode("_last").alias("p")).select(
+        "fit_id", F.col("p.label").alias("label"), F.col("p.votes").alias("votes")
     )
 
 
 def fit_vote_map(products: DataFrame) -> DataFrame:
     """Each parseable fit as one map of label to vote count (the per-fit form of ``fit_votes``)."""
-    return (
-        fit_votes(products)
-        .groupBy("fit_id")
-        .agg(F.map_from_entries(F.array_sort(F.collect_list(F.struct("label", "votes")))).alias("votes"))
-    )
+    entries = F.transform("_last", lambda p: F.struct(p["label"].alias("key"), p["votes"].alias("value")))
+    return _last_pairs(products).select("fit_id", F.map_from_entries(entries).alias("votes"))
 
 
 def fit_vote_rejects(products: DataFrame) -> DataFrame:
