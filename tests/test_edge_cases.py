@@ -231,6 +231,20 @@ def test_fit_votes_and_rejects(spark):
     assert rejects == {FIT_ODD, FIT_PCT}
 
 
+# Invented fit table whose first label comes back after another one.
+FIT_SPLIT = ('<table><tr><td><span>Snug</span></td><td><span>1</span></td></tr>'
+             '<tr><td><span>Wide</span></td><td><span>4</span></td></tr>'
+             '<tr><td><span>Snug</span></td><td><span>7</span></td></tr></table>')
+
+
+def test_fit_votes_keep_last_repeat_one_row_each(spark):
+    prods = spark.createDataFrame([("B1", FIT_SPLIT)], "asin string, fit string")
+    rows = [(r.label, r.votes) for r in reviews.fit_votes(prods).collect()]
+    assert sorted(rows) == [("Snug", 7), ("Wide", 4)]
+    maps = [dict(r.votes) for r in reviews.fit_vote_map(prods).collect()]
+    assert maps == [{"Snug": 7, "Wide": 4}]
+
+
 def test_related_products(spark):
     prods = spark.createDataFrame(
         [("B1", ["B2", "B2", None], [], '<a href="/dp/B0ABCDEFGH/ref=x">x</a><a href="/dp/B0ABCDEFGHIJ">long</a>')],
