@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm import byte_bpe, exact_dedup, packing, simhash
+from starloom.llm import byte_bpe, exact_dedup, packing, quality, secrets, simhash, substring_dedup, toxicity
+from starloom.llm.labelled import held_out
 from starloom.session import read_table
 
 
@@ -44,3 +45,35 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def exact_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the copy that stays in its place."""
     return exact_dedup.exact_duplicates(read_table(spark, folder, "documents"))
+
+
+def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in every document: counts of the known forms and the places of all spans."""
+    found = secrets.find_secrets(read_table(spark, folder, "documents").select("doc_id", "text"))
+    of_kind = lambda kind: F.size(F.filter("base_spans", lambda s: s["rank"] == secrets.KINDS.index(kind))).cast("long")
+    return found.select(
+        "doc_id",
+        *[of_kind(kind).alias(f"n_{kind}") for kind in ("assign", "access", "hex")],
+        F.sha2(secrets.listed(F.col("base_spans")), 256).alias("base_sha256"),
+        secrets.listed(F.col("secret_spans")).alias("spans"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, by a grammar that learns from the labels not held out."""
+    docs = read_table(spark, folder, "documents")
+    scored = toxicity.score(docs, toxicity.fit(docs, read_table(spark, folder, "labels")))
+    return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document, by a field that learns from the labels not held out."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    scored = quality.with_score(docs, quality.fit(docs, read_table(spark, folder, "labels"))).withColumnRenamed("quality_score", "score")
+    return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages of 35 words that occur elsewhere."""
+    kept = substring_dedup.remove_repeats(read_table(spark, folder, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
