@@ -90,6 +90,7 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     groups = rows.groupBy(F.col("level").alias("l"), F.col("name").alias("n")).agg(
         F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")
     )
+    groups = stored(groups, "copy-groups")  # lets Spark split large groups in the join below
     return rows.join(groups, (F.col("level") == F.col("l")) & (F.col("name") == F.col("n"))).select(
         "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256"
     )
