@@ -76,15 +76,20 @@ def number_text(col) -> Column:
     """Plain decimal text of a double in its shortest round-trip digits.
 
     Spark writes large and small doubles in exponent form (``1.559254001E12``);
-    this gives ``1559254001000.0`` instead, as most tools print it. Values beyond
-    the decimal range keep Spark's text.
+    this moves the decimal point instead: ``1559254001000.0``, as most tools print it.
     """
     c = _c(col)
-    spark_text = c.cast("string")
-    dec = spark_text.try_cast("decimal(38,18)")
-    trimmed = F.regexp_replace(dec.cast("string"), "0+$", "")
-    plain = F.when(trimmed.endswith("."), F.concat(trimmed, F.lit("0"))).otherwise(trimmed)
-    return F.when(c.isNull(), F.lit(None).cast("string")).when(dec.isNull(), spark_text).otherwise(plain)
+    text = c.cast("string")
+    form = r"^(-?)([0-9])\.([0-9]+)E(-?[0-9]+)$"
+    sign, whole, rest = (F.regexp_extract(text, form, i) for i in (1, 2, 3))
+    power = F.regexp_extract(text, form, 4).try_cast("int")
+    digits = F.concat(whole, F.regexp_replace(rest, "0+$", ""))
+    small = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits)
+    padded = F.rpad(digits, F.greatest(F.length(digits), power + 1), "0")
+    after = F.substring(padded, power + 2, F.length(padded))
+    large = F.concat(sign, F.substring(padded, F.lit(1), power + 1), F.lit("."), F.when(after == "", "0").otherwise(after))
+    moved = F.when(power < 0, small).otherwise(large)
+    return F.when(text.rlike(form), moved).when(text.rlike("^-?[0-9]+$"), F.concat(text, F.lit(".0"))).otherwise(text)
 
 
 def to_whole_number(col) -> Column:

@@ -117,17 +117,21 @@ def new_keys(stored: DataFrame | None, batch: DataFrame, key: str, time_col: str
     that small set. When equal keys imply equal ``time_col`` values (a key that
     hashes its own time), the stored side is also limited to the batch's time
     range, a filter Parquet statistics turn into skipped files and row groups.
+
+    A row with a null key is new if no stored row equals it in all columns.
     """
     if stored is None:
         return batch
+    keyless = new_rows(stored.where(F.col(key).isNull()), batch.where(F.col(key).isNull()))
+    batch = batch.where(F.col(key).isNotNull())
     if time_col is not None:
         span = batch.agg(F.min(time_col).alias("lo"), F.max(time_col).alias("hi")).first()
         if span["lo"] is None:
-            return batch
+            return batch.unionByName(keyless)
         stored = stored.where(F.col(time_col).between(F.lit(span["lo"]), F.lit(span["hi"])))
-    batch_keys = batch.select(key).where(F.col(key).isNotNull()).distinct()
+    batch_keys = batch.select(key).distinct()
     seen = stored.select(key).join(batch_keys, key, "left_semi").distinct()
-    return batch.join(seen, key, "left_anti")
+    return batch.join(seen, key, "left_anti").unionByName(keyless)
 
 
 def absent_keys(stored: DataFrame, fresh: DataFrame, key: list[str]) -> DataFrame:

@@ -196,6 +196,7 @@ def dim_fit(products: DataFrame, literal: bool = False) -> DataFrame:
 # Text of every table cell, then of every span inside a cell, in document order.
 CELL_PATTERN = r"(?s)<td[^>]*>(.*?)</td>"
 SPAN_PATTERN = r"(?s)<span[^>]*>(.*?)</span>"
+TAG_PATTERN = r"<[^>]*>"
 
 
 def _fit_pairs(products: DataFrame) -> DataFrame:
@@ -207,6 +208,7 @@ def _fit_pairs(products: DataFrame) -> DataFrame:
             lambda cell: F.regexp_extract_all(cell, F.lit(SPAN_PATTERN), 1),
         )
     )
+    spans = F.transform(spans, lambda span: F.regexp_replace(span, TAG_PATTERN, ""))
     t = fits.select("fit", attribute_hash_key("fit").alias("fit_id"), spans.alias("_spans"))
     n = F.size("_spans")
     counts = F.filter("_spans", lambda x, i: i % 2 == 1)
@@ -219,12 +221,13 @@ def _fit_pairs(products: DataFrame) -> DataFrame:
 def _last_pairs(products: DataFrame) -> DataFrame:
     """Parseable fits with ``_last``: their (label, votes) pairs, a repeated label's last one kept."""
     t = _fit_pairs(products).where(F.col("_ok") & (F.col("_n") > 0))
+    # Zipping labels with counts is safe for any number of spans, even before the filter.
+    labels = F.filter("_spans", lambda x, i: i % 2 == 0)
+    counts = F.filter("_spans", lambda x, i: i % 2 == 1)
     pairs = F.transform(
-        F.sequence(F.lit(0), (F.col("_n") / 2).cast("int") - 1),
-        lambda i: F.struct(
-            strip_space(F.element_at("_spans", i * 2 + 1)).alias("label"),
-            strip_space(F.element_at("_spans", i * 2 + 2)).try_cast("int").alias("votes"),
-            i.alias("pos"),
+        F.arrays_zip(labels.alias("label"), counts.alias("count")),
+        lambda p, i: F.struct(
+            strip_space(p["label"]).alias("label"), strip_space(p["count"]).try_cast("int").alias("votes"), i.alias("pos")
         ),
     )
     t = t.withColumn("_pairs", pairs)

@@ -60,8 +60,15 @@ def _typed(text: Column, t: T.DataType) -> Column:
 
 
 def _one_object(line: Column, schema: T.StructType) -> Column:
-    """The line parsed as the only element of a JSON array (null when it is not one object)."""
-    return F.from_json(F.concat(F.lit("["), line, F.lit("]")), T.ArrayType(schema))
+    """The line parsed as the only element of a JSON array (null when it is not one object).
+
+    It must also parse as a field with another one behind it. Text after the object can
+    close the array or the outer object, but not both.
+    """
+    strict = {"allowSingleQuotes": "false"}
+    element = F.from_json(F.concat(F.lit("["), line, F.lit("]")), T.ArrayType(schema), strict)
+    field = F.from_json(F.concat(F.lit('{"r":'), line, F.lit(',"_end":1}')), "r struct<_:string>, _end int", strict)
+    return F.when(field["_end"] == 1, element)
 
 
 def _is_one_object(arr: Column) -> Column:
@@ -112,10 +119,14 @@ def scan_json_inferred(spark: SparkSession, glob: str) -> DataFrame:
     return spark.read.json(glob)
 
 
-def _raw_number(line: Column, key: str) -> Column:
-    """The number token of a top-level ``key`` exactly as written ("" if not a number)."""
+def _raw_number(line: Column, key: str, value: Column) -> Column:
+    """The number token of a top-level ``key`` exactly as written (null if not a number).
+
+    Nested objects can have the same key, so the token must equal the parsed ``value``.
+    """
     pattern = '"' + key.replace("\\", "\\\\") + r'"\s*:\s*(-?[0-9][0-9.eE+\-]*)'
-    return F.regexp_extract(line, pattern, 1)
+    tokens = F.regexp_extract_all(line, F.lit(pattern), F.lit(1))
+    return F.get(F.filter(tokens, lambda t: t.try_cast("double") == value.try_cast("double")), F.lit(0))
 
 
 def stage_json_by_paths(lines: DataFrame, json_paths: list[str], target: T.StructType) -> DataFrame:
@@ -137,8 +148,7 @@ def stage_json_by_paths(lines: DataFrame, json_paths: list[str], target: T.Struc
         key = path[2:]
         if key in top:
             val = F.col("_o")[key]
-            raw = _raw_number(F.col("line"), key)
-            text = F.when(val.isNotNull() & (raw != ""), raw).otherwise(val)
+            text = F.coalesce(_raw_number(F.col("line"), key, val), val)
         else:
             text = F.get_json_object(F.col("line"), path)
         out.append(_typed(text, f.dataType).alias(f.name))

@@ -7,10 +7,7 @@ offset is the number of lines in earlier splits of the same file, taken from a
 small per-split count table. No file is ever read by a single task as a whole.
 
 Both sides come from scans in the same job, so they see one packing of files into
-tasks. The offset table has one row per file split; its row count is bounded at
-planning time by the number of files plus total bytes over the split size, and
-below ``BROADCAST_SPLITS`` it is broadcast to the line scan instead of shuffling
-every line to meet it.
+tasks. The offset table has one row per file split; Spark chooses the join by its size.
 """
 
 from __future__ import annotations
@@ -20,9 +17,6 @@ from pyspark.sql import functions as F
 
 from starloom.session import relative_path
 
-# Largest offset table (rows = file splits) sent to every task; about 64 TB of text.
-BROADCAST_SPLITS = 500_000
-
 
 def read_lines(spark: SparkSession, root: str, glob: str = "*") -> DataFrame:
     """All lines of files under ``root`` (any depth) whose name matches ``glob``.
@@ -46,19 +40,9 @@ def read_lines(spark: SparkSession, root: str, glob: str = "*") -> DataFrame:
     offsets = splits.select(
         "_path", "_block", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before")
     )
-    if split_bound(spark, raw) <= BROADCAST_SPLITS:
-        offsets = F.broadcast(offsets)
     numbered = raw.join(offsets, ["_path", "_block"], "inner")
     return numbered.select(
         relative_path(spark, F.col("_path"), root).alias("file_name"),
         (F.col("_before") + (F.col("_rid") - F.col("_first")) + 1).cast("bigint").alias("line_no"),
         "line",
     )
-
-
-def split_bound(spark: SparkSession, df: DataFrame) -> int:
-    """Upper bound on the file splits a scan reads: files plus total bytes per split size."""
-    files = len(df.inputFiles())
-    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    split = int(spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes())
-    return files + size // max(split, 1) + 1
