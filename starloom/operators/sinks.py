@@ -19,9 +19,14 @@ from pyspark.sql import types as T
 from starloom.functions.text import number_text
 
 
-def write_parquet(df: DataFrame, path: str) -> None:
-    """Replace an unpartitioned dataset."""
-    df.write.mode("overwrite").parquet(path)
+#: Rows of a bucket that one task can sort in memory.
+ROWS_PER_BUCKET = 5_000_000
+FEWEST_BUCKETS = 8
+
+
+def bucket_count(rows: int) -> int:
+    """Buckets for a table of ``rows`` rows, so that their size does not grow with the table."""
+    return max(FEWEST_BUCKETS, -(-rows // ROWS_PER_BUCKET))
 
 
 @contextmanager

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
-import uuid
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,12 +19,12 @@ from starloom.operators import quality
 from starloom.operators.keys import next_id_after
 from starloom.operators.merge import absent_keys, first_per_key, new_keys, new_rows, upsert_columns
 from starloom.operators.sinks import (
+    bucket_count,
     conform_to_schema,
     create_if_absent,
     create_namespace,
     read_csv_quoted,
     replace_table,
-    reset_tables,
     save_table,
     stage_parquet,
     write_csv_quoted,
@@ -33,6 +33,7 @@ from starloom.operators.sinks import (
 from starloom.plans import lookups, music, reviews
 from starloom.schemas import (
     CATALOG_SCHEMA,
+    EVENT_JSON_PATHS,
     LOG_ORDER,
     LOG_SCHEMA,
     PRODUCT_SCHEMA,
@@ -41,8 +42,19 @@ from starloom.schemas import (
     STAGING_SONGS_SCHEMA,
     TableSpec,
 )
+from starloom.session import temporary_folders, work_dir
 from starloom.sources.csv import scan_csv_dir
-from starloom.sources.json import path_exists, scan_json_tree, scan_log_files
+from starloom.sources.json import (
+    flag_records,
+    parse_json_lines,
+    path_exists,
+    scan_json_tree,
+    scan_log_files,
+    split_rejects,
+    stage_json_by_name,
+    stage_json_by_paths,
+)
+from starloom.sources.lines import file_lines
 
 log = logging.getLogger(__name__)
 
@@ -77,11 +89,18 @@ def build_star_upsert(spark: SparkSession, catalog_root: str, log_root: str, nam
 
     Songs and artists: first catalog file per key, stored rows kept. Users: names
     and gender from the first play, level from the last. Time: new start times
-    only. Songplays: appended with ids continuing after the stored maximum.
+    only. Songplays: appended with ids continuing after the stored maximum. Log lines
+    that are no record are written to ``rejects`` below ``location``.
     """
-    # Each raw input is parsed once; the five tables read the staged copies.
-    catalog = stage_parquet(scan_json_tree(spark, catalog_root, CATALOG_SCHEMA), f"{location}/_staged/catalog-{uuid.uuid4().hex[:8]}")
-    logs = stage_parquet(scan_log_files(spark, log_root), f"{location}/_staged/log-{uuid.uuid4().hex[:8]}")
+    with temporary_folders(spark):
+        # Each raw input is parsed once; the five tables read the staged copies.
+        catalog = stage_parquet(scan_json_tree(spark, catalog_root, CATALOG_SCHEMA), work_dir(spark, "catalog"))
+        logs, rejects = split_rejects(stage_parquet(scan_log_files(spark, log_root), work_dir(spark, "log")))
+        rejects.write.mode("overwrite").parquet(f"{location}/rejects")
+        return _merge_star(spark, catalog, logs, namespace, location)
+
+
+def _merge_star(spark: SparkSession, catalog: DataFrame, logs: DataFrame, namespace: str, location: str) -> DataFrame:
     for spec in (SONGS_SPEC, ARTISTS_SPEC, USERS_SPEC, TIME_MS_SPEC, SONGPLAYS_SPEC):
         create_if_absent(spark, namespace, location, spec)
     t = {n: f"{namespace}.{n}" for n in ("songs", "artists", "users", "time", "songplays")}
@@ -110,19 +129,24 @@ def build_star_upsert(spark: SparkSession, catalog_root: str, log_root: str, nam
 # ---------------------------------------------------------------- lookup tables
 
 
-def build_lookup_tables(spark: SparkSession, csv_root: str, location: str, namespace: str, buckets: int = 8) -> DataFrame:
-    """CSV logs to a quoted flat file and three keyed lookup tables."""
-    rows = scan_csv_dir(spark, csv_root)
-    flat = lookups.flat_plays(rows).cache()
+def build_lookup_tables(spark: SparkSession, csv_root: str, location: str, namespace: str, buckets: int | None = None) -> DataFrame:
+    """CSV logs to a quoted flat file and three keyed lookup tables.
+
+    Without ``buckets`` their number follows from the number of rows.
+    """
+    with temporary_folders(spark):
+        flat = stage_parquet(lookups.flat_plays(scan_csv_dir(spark, csv_root)), work_dir(spark, "flat"))
+        return _write_lookup_tables(spark, flat, location, namespace, buckets or bucket_count(flat.count()))
+
+
+def _write_lookup_tables(spark: SparkSession, flat: DataFrame, location: str, namespace: str, buckets: int) -> DataFrame:
     flat_path = f"{location}/flat_file"
     write_csv_quoted(flat.select(*lookups.FLAT_COLUMNS), flat_path)
     create_namespace(spark, namespace, location)
     out = [("flat_file", read_csv_quoted(spark, flat_path, lookups.FLAT_COLUMNS))]
     for layout in (lookups.SONG_SESSION, lookups.USER_SESSION, lookups.SONG_USER):
         out.append((layout["name"], lookups.build_keyed_table(spark, flat, layout, namespace, location, buckets)))
-    report = _counts(spark, out)
-    flat.unpersist()
-    return report
+    return _counts(spark, out)
 
 
 # ---------------------------------------------------------------- staged preset
@@ -130,37 +154,72 @@ def build_lookup_tables(spark: SparkSession, csv_root: str, location: str, names
 STAGED_SPECS = [
     TableSpec("staging_events", STAGING_EVENTS_SCHEMA),
     TableSpec("staging_songs", STAGING_SONGS_SCHEMA),
-    TableSpec("songplays", SONGPLAYS_SPEC.schema, key=("songplay_id",), bucket_by=("song_id",), sort_by=("start_time",), buckets=8),
+    TableSpec("songplays", SONGPLAYS_SPEC.schema, key=("songplay_id",), bucket_by=("song_id",), sort_by=("start_time",)),
     TableSpec("users", USERS_SPEC.schema, key=("user_id",), sort_by=("user_id",)),
-    TableSpec("songs", SONGS_SPEC.schema, key=("song_id",), bucket_by=("song_id",), sort_by=("song_id",), buckets=8),
+    TableSpec("songs", SONGS_SPEC.schema, key=("song_id",), bucket_by=("song_id",), sort_by=("song_id",)),
     TableSpec("artists", ARTISTS_SPEC.schema, key=("artist_id",), sort_by=("artist_id",)),
     TableSpec("time", TIME_MS_SPEC.schema, key=("start_time",), sort_by=("start_time",)),
 ]
 
 
 def build_star_staged(spark: SparkSession, log: DataFrame, catalog: DataFrame, namespace: str, location: str) -> DataFrame:
-    """Reset the namespace, stage both inputs with declared types, insert fact and dimensions.
+    """Stage both inputs with declared types, then build the fact and dimensions anew.
 
     Declared keys are not enforced, so repeated keys stay. The fact and songs are
     bucketed on song_id (the distribution key), all tables sorted on their sort key.
     """
-    reset_tables(spark, namespace, location, STAGED_SPECS)
-    specs = {s.name: s for s in STAGED_SPECS}
     staged_events = conform_to_schema(log.select(*[c for c in log.columns if c != "file_name"]), STAGING_EVENTS_SCHEMA)
     staged_songs = conform_to_schema(catalog.select(*STAGING_SONGS_SCHEMA.fieldNames()), STAGING_SONGS_SCHEMA, by="name")
+    return _load_staged_star(spark, staged_events, staged_songs, log, catalog, namespace, location)
+
+
+def build_star_staged_files(spark: SparkSession, catalog_root: str, log_root: str, namespace: str, location: str) -> DataFrame:
+    """The staged star from raw JSON files; fact and dimensions come from the staged values.
+
+    Log lines that are no record go to the table ``rejects``. Each raw file is read once.
+    """
+    with temporary_folders(spark):
+        songs = stage_parquet(stage_json_by_name(spark, catalog_root, STAGING_SONGS_SCHEMA), work_dir(spark, "songs"))
+        lines = stage_parquet(flag_records(file_lines(spark, spark.read, log_root, "*.json")), work_dir(spark, "lines"))
+        events = stage_json_by_paths(lines.where("is_record"), EVENT_JSON_PATHS, STAGING_EVENTS_SCHEMA)
+        events = stage_parquet(events, work_dir(spark, "events"))
+        log = conform_to_schema(events, LOG_SCHEMA).withColumn("file_name", F.lit(None).cast("string"))
+        report = _load_staged_star(spark, events, songs, log, conform_to_schema(songs, CATALOG_SCHEMA, by="name"), namespace, location)
+        rejects = lines.where("not is_record").drop("is_record")
+        spark.sql(f"DROP TABLE IF EXISTS {namespace}.rejects")
+        save_table(rejects, f"{namespace}.rejects", f"{location}/rejects/loaded")
+        return report.unionByName(_counts(spark, [("rejects", spark.table(f"{namespace}.rejects"))]))
+
+
+def _load_staged_star(
+    spark: SparkSession,
+    staged_events: DataFrame,
+    staged_songs: DataFrame,
+    log: DataFrame,
+    catalog: DataFrame,
+    namespace: str,
+    location: str,
+) -> DataFrame:
+    """Drop all tables of the staged star, then write each of them once."""
+    create_namespace(spark, namespace, location)
+    for spec in STAGED_SPECS:
+        spark.sql(f"DROP TABLE IF EXISTS {namespace}.{spec.name}")
     tables = {
         "staging_events": staged_events,
         "staging_songs": staged_songs,
-        "songplays": music.songplays_by_artist(log, catalog),
         "users": music.users_distinct(log, trimmed=True),
         "songs": music.songs_dim(catalog),
         "artists": music.artists_dim(catalog),
         "time": music.time_seconds(log),
     }
-    for name, df in tables.items():
-        spec = specs[name]
-        save_table(df.select(*spec.columns), f"{namespace}.{name}", f"{location}/{name}/loaded", spec)
-    return _counts(spark, [(n, spark.table(f"{namespace}.{n}")) for n in tables])
+    with temporary_folders(spark):
+        # The numbered pairs are stored already, so counting them repeats no join.
+        tables["songplays"] = music.songplays_by_artist(log, catalog)
+        buckets = bucket_count(tables["songplays"].count())
+        for spec in STAGED_SPECS:
+            layout = replace(spec, buckets=buckets) if spec.bucket_by else spec
+            save_table(tables[spec.name].select(*spec.columns), f"{namespace}.{spec.name}", f"{location}/{spec.name}/loaded", layout)
+    return _counts(spark, [(s.name, spark.table(f"{namespace}.{s.name}")) for s in STAGED_SPECS])
 
 
 # ---------------------------------------------------------------- lake preset
@@ -189,7 +248,16 @@ def build_star_lake(spark: SparkSession, log: DataFrame, catalog: DataFrame, out
             write_partitioned(df, f"{out}/{name}", by)
         else:
             df.write.mode("overwrite").parquet(f"{out}/{name}")
-    return _counts(spark, [(n, spark.read.option("mergeSchema", "true").parquet(f"{out}/{n}")) for n in data])
+    return _counts(spark, [(n, spark.read.schema(df.schema).parquet(f"{out}/{n}")) for n, df in data.items()])
+
+
+def build_star_lake_files(spark: SparkSession, catalog_root: str, log_root: str, out: str) -> DataFrame:
+    """The lake star from raw JSON files; log lines that are no record go to ``rejects``."""
+    with temporary_folders(spark):
+        catalog = stage_parquet(scan_json_tree(spark, catalog_root), work_dir(spark, "catalog"))
+        log, rejects = split_rejects(stage_parquet(scan_log_files(spark, log_root), work_dir(spark, "log")))
+        rejects.write.mode("overwrite").parquet(f"{out}/rejects")
+        return build_star_lake(spark, log, catalog, out)
 
 
 # ---------------------------------------------------------------- interval preset
@@ -229,18 +297,23 @@ def stage_interval(
     ``log_source`` is either the root folder of the log files or a stored log table
     with a ``file_name`` column (a filter on it prunes a table partitioned by file).
     Rows belong to the file they arrived in, whatever their own timestamps say.
-    Returns the staging table after the run.
+    Lines of a file that are no record are written next to the staging table, in a
+    folder with ``_rejects`` added to its name. Returns the staging table after the run.
     """
     rel = render_path(template, run_date)
+    mode = "overwrite" if truncate else "append"
     if isinstance(log_source, DataFrame):
         rows = log_source.where(F.col("file_name") == rel)
     else:
         full = f"{log_source.rstrip('/')}/{rel}"
         if path_exists(spark, full):
-            rows = spark.read.schema(LOG_SCHEMA).json(full).withColumn("file_name", F.lit(rel))
+            lines = spark.read.text(full).select(F.col("value").alias("line"), F.lit(rel).alias("file_name"))
+            rows, rejects = parse_json_lines(lines)
+            rows = rows.select(*scan_log_files_schema().fieldNames())
+            rejects.write.mode(mode).parquet(f"{staging_path}_rejects")
         else:
             rows = spark.createDataFrame([], scan_log_files_schema())
-    rows.write.mode("overwrite" if truncate else "append").parquet(staging_path)
+    rows.write.mode(mode).parquet(staging_path)
     return spark.read.parquet(staging_path)
 
 
@@ -275,17 +348,17 @@ def build_star_interval(
     for spec in INTERVAL_SPECS:
         create_if_absent(spark, namespace, location, spec)
     t = {s.name: f"{namespace}.{s.name}" for s in INTERVAL_SPECS}
-    staged = stage_interval(spark, log_source, template, run_date, f"{location}/staging_events/{uuid.uuid4().hex[:8]}", True)
-    staged_songs = catalog.cache()
-
-    fact_batch = music.songplays_rounded(staged, staged_songs)
-    fresh = new_keys(spark.table(t["songplays"]), fact_batch, "songplay_id", time_col="start_time")
-    _append_table(spark, t["songplays"], fresh)
-    _append_table(spark, t["users"], new_rows(spark.table(t["users"]), music.users_distinct(staged)))
-    _append_table(spark, t["songs"], new_rows(spark.table(t["songs"]), music.songs_dim(staged_songs)))
-    _append_table(spark, t["artists"], new_rows(spark.table(t["artists"]), music.artists_dim(staged_songs)))
+    staged = stage_interval(spark, log_source, template, run_date, f"{location}/staging_events", True)
+    with temporary_folders(spark):
+        staged_songs = stage_parquet(catalog, work_dir(spark, "catalog"))
+        # The load reads the matched plays three times: for their time span, ids and rows.
+        fact_batch = stage_parquet(music.songplays_rounded(staged, staged_songs), work_dir(spark, "fact"))
+        fresh = new_keys(spark.table(t["songplays"]), fact_batch, "songplay_id", time_col="start_time")
+        _append_table(spark, t["songplays"], fresh)
+        _append_table(spark, t["users"], new_rows(spark.table(t["users"]), music.users_distinct(staged)))
+        _append_table(spark, t["songs"], new_rows(spark.table(t["songs"]), music.songs_dim(staged_songs)))
+        _append_table(spark, t["artists"], new_rows(spark.table(t["artists"]), music.artists_dim(staged_songs)))
     replace_table(spark, t["time"], music.time_from_fact(spark.table(t["songplays"])), f"{location}/time")
-    staged_songs.unpersist()
 
     for name, path in (extra_tables or {}).items():
         spark.sql(f"DROP TABLE IF EXISTS {namespace}.{name}")
@@ -324,9 +397,14 @@ def build_review_star(spark: SparkSession, products_root: str, reviews_root: str
     Key violations of the fact (null or repeated review_id) are written as reports
     next to the data and logged; they do not fail the job.
     """
-    # Each raw input is parsed once; the six datasets read the staged copies.
-    products = stage_parquet(read_products(spark, products_root), f"{out}/_staged/products-{uuid.uuid4().hex[:8]}")
-    revs = stage_parquet(read_reviews(spark, reviews_root), f"{out}/_staged/reviews-{uuid.uuid4().hex[:8]}")
+    with temporary_folders(spark):
+        # Each raw input is parsed once; the six datasets read the staged copies.
+        products = stage_parquet(read_products(spark, products_root), work_dir(spark, "products"))
+        revs = stage_parquet(read_reviews(spark, reviews_root), work_dir(spark, "reviews"))
+        return _write_review_star(spark, products, revs, out)
+
+
+def _write_review_star(spark: SparkSession, products: DataFrame, revs: DataFrame, out: str) -> DataFrame:
     cp = reviews.clean_products(products)
     cr = reviews.clean_reviews(revs)
     data = {

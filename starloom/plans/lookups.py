@@ -59,16 +59,6 @@ def build_keyed_table(spark: SparkSession, flat: DataFrame, layout: dict, namesp
     return spark.table(name)
 
 
-def enable_bucket_pruning(spark: SparkSession) -> None:
-    """Let key lookups prune buckets.
-
-    Spark turns off bucketed scans for queries without a join or aggregate, and
-    with them bucket pruning; lookups want the pruning, so this keeps bucketed
-    scans on for the session.
-    """
-    spark.conf.set("spark.sql.sources.bucketing.autoBucketedScan.enabled", "false")
-
-
 def song_at(table: DataFrame, session: int, item: int) -> DataFrame:
     """Artist, song and length played at (session, item)."""
     return table.where((F.col("sessionId") == session) & (F.col("itemInSession") == item)).select(

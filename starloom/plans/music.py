@@ -15,7 +15,7 @@ interval       title, artist, rounded dur  kept, null    MD5        second
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.keys import play_hash_key
@@ -98,6 +98,30 @@ def users_distinct(log: DataFrame, trimmed: bool = False) -> DataFrame:
     return user_rows(log, trimmed).select(*USER_COLUMNS).distinct()
 
 
+DAY_MILLIS = 86_400_000
+
+
+def users_history(log: DataFrame) -> DataFrame:
+    """From when to when each user had a given name, gender and level.
+
+    Of a user's plays at one time the last in log order counts. ``valid_to`` is null for
+    the current row. Rows without a change are dropped within each user's days first, so
+    that the window over a user's whole history sees few rows, however often they play.
+    """
+    state = ["first_name", "last_name", "gender", "level"]
+    known = user_rows(log).where(F.col("ts").isNotNull())
+    last = F.max(F.struct("sessionId", "itemInSession", *state)).alias("last")
+    rows = known.groupBy("user_id", "ts").agg(last).select("user_id", "ts", F.struct(*[f"last.{c}" for c in state]).alias("state"))
+    day = F.floor(F.col("ts") / DAY_MILLIS)
+    for window in (Window.partitionBy("user_id", day).orderBy("ts"), Window.partitionBy("user_id").orderBy("ts")):
+        rows = rows.withColumn("before", F.lag("state").over(window)).where(~F.col("state").eqNullSafe(F.col("before"))).drop("before")
+    until = F.lead("ts").over(Window.partitionBy("user_id").orderBy("ts"))
+    rows = rows.withColumn("until", until)
+    return rows.select(
+        "user_id", from_epoch_millis("ts").alias("valid_from"), from_epoch_millis("until").alias("valid_to"), "state.*"
+    )
+
+
 # ---------------------------------------------------------------- time
 
 
@@ -165,9 +189,8 @@ def _fact_columns(df: DataFrame, start_time, user_id) -> DataFrame:
 
 def songplays_exact(log: DataFrame, catalog: DataFrame, after: int | None = None) -> DataFrame:
     """Upsert preset: one row per play, dense ids from 1 (or after the stored maximum)."""
-    matched = match_first(plays(log), catalog)
-    keyed = sequence_key(matched, LOG_ORDER, start=1, after=after)
-    return _fact_columns(keyed, from_epoch_millis("ts"), F.col("userId"))
+    numbered = sequence_key(plays(log), LOG_ORDER, start=1, after=after)
+    return _fact_columns(match_first(numbered, catalog), from_epoch_millis("ts"), F.col("userId"))
 
 
 def matched_plays(log: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -242,6 +265,29 @@ def top_songs(fact: DataFrame, songs: DataFrame, k: int = 100) -> DataFrame:
     return per_title.orderBy(F.desc("play_count"), F.asc("title")).limit(k)
 
 
+def monday_of(ts: Column) -> Column:
+    """The Monday, as a date in UTC, of the week of epoch milliseconds."""
+    days = F.floor(ts / DAY_MILLIS).cast("int")  # day 0 was a Thursday
+    return F.date_add(F.lit("1970-01-01").cast("date"), days - F.pmod(days + 3, F.lit(7)))
+
+
+def artist_audience(log: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Plays, listeners and first-time listeners of each artist and week.
+
+    Plays are first counted per artist, week and user, so a popular artist is no hot key.
+    A play without a user counts as a play only.
+    """
+    matched = match_first(plays(log), catalog).where(F.col("artist_id").isNotNull() & F.col("ts").isNotNull())
+    heard = matched.groupBy("artist_id", monday_of(F.col("ts")).alias("week_start"), F.nullif("userId", F.lit("")).alias("user")).count()
+    weeks = heard.groupBy("artist_id", "week_start").agg(F.sum("count").alias("plays"), F.count("user").alias("listeners"))
+    first = heard.where(F.col("user").isNotNull()).groupBy("artist_id", "user").agg(F.min("week_start").alias("week_start"))
+    new = first.groupBy("artist_id", "week_start").agg(F.count("*").alias("new_listeners"))
+    names = artists_first_file(catalog).select("artist_id", "name")
+    return weeks.join(new, ["artist_id", "week_start"], "left").join(names, "artist_id", "left").select(
+        "artist_id", "week_start", "name", "plays", "listeners", F.coalesce("new_listeners", F.lit(0)).cast("bigint").alias("new_listeners")
+    )
+
+
 def songplays_with_titles(fact: DataFrame, songs: DataFrame) -> DataFrame:
     """Fact rows with a known song, with its title (inner join to the song dimension)."""
     return fact.where(F.col("song_id").isNotNull()).join(

@@ -191,6 +191,30 @@ def dim_fit(products: DataFrame, literal: bool = False) -> DataFrame:
     return _hashed_dim(products, "fit", "fit_id", "fit", literal)
 
 
+def brand_ratings(clean_rev: DataFrame, products: DataFrame) -> DataFrame:
+    """Products reviewed, reviews, average rating and votes of each brand and year.
+
+    A review counts once for each distinct brand of its product's records. Reviews are
+    summed per product and year before they meet the brands, so a popular product is no
+    hot key.
+    """
+    per_product = clean_rev.groupBy("asin", F.year("review_date").alias("year")).agg(
+        F.count("*").alias("reviews"),
+        F.count_if("verified").alias("verified"),
+        F.sum("overall").alias("stars"),
+        F.count("overall").alias("rated"),
+        F.sum("votes").alias("votes"),
+    )
+    brands = products.where(F.col("brand").isNotNull()).select("asin", "brand").distinct()
+    return per_product.join(brands, "asin").groupBy("brand", "year").agg(
+        F.count("*").alias("products"),
+        F.sum("reviews").alias("reviews"),
+        F.sum("verified").alias("verified_reviews"),
+        F.try_divide(F.sum("stars"), F.sum("rated")).alias("average_overall"),
+        F.coalesce(F.sum("votes"), F.lit(0)).cast("bigint").alias("votes"),
+    )
+
+
 # ---------------------------------------------------------------- fit votes
 
 # Text of every table cell, then of every span inside a cell, in document order.

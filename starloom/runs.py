@@ -11,6 +11,7 @@ Parameters of lookups are picked from the data by Spark aggregates.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +31,7 @@ from starloom.operators.sinks import (
     load_fact,
     partition_counts,
     replace_table,
+    stage_parquet,
     write_partitioned,
 )
 from starloom.plans import jobs, music, reviews
@@ -134,6 +136,11 @@ def users_distinct(spark, root):
     return music.users_distinct(_log(spark, root))
 
 
+def users_history(spark, root):
+    """Each user's names, gender and level over time."""
+    return music.users_history(_log(spark, root))
+
+
 def time_millis(spark, root):
     return music.time_millis(_log(spark, root))
 
@@ -227,6 +234,11 @@ def top_songs(spark, root):
     return music.top_songs(music.matched_plays(log, cat), music.songs_first_file(cat), 100)
 
 
+def artist_audience(spark, root):
+    """Weekly plays, listeners and first-time listeners of each artist."""
+    return music.artist_audience(_log(spark, root), _catalog(spark, root))
+
+
 def join_dimension(spark, root):
     log, cat = _log(spark, root), _catalog(spark, root)
     return music.songplays_with_titles(music.songplays_exact(log, cat), music.songs_first_file(cat))
@@ -434,6 +446,28 @@ def dim_fit(spark, root):
     return reviews.dim_fit(_products(spark, root))
 
 
+def brand_ratings(spark, root):
+    """Yearly review figures of each brand."""
+    return reviews.brand_ratings(reviews.clean_reviews(_reviews(spark, root)), _products(spark, root))
+
+
+def review_dimensions_literal(spark, root):
+    """The legacy review dimensions, one row per source record, written and read back."""
+    products = _products(spark, root)
+    tables = {
+        "dim_user": reviews.dim_user(reviews.clean_reviews(_reviews(spark, root)), literal=True),
+        "dim_brand": reviews.dim_brand(products, literal=True),
+        "dim_category": reviews.dim_category(products, literal=True),
+        "dim_fit": reviews.dim_fit(products, literal=True),
+    }
+    out = work_dir(spark, "review_dimensions")
+    stored = [
+        stage_parquet(df.toDF("id", "value"), f"{out}/{name}").select(F.lit(name).alias("table_name"), "id", "value")
+        for name, df in tables.items()
+    ]
+    return reduce(DataFrame.unionByName, stored)
+
+
 def fit_votes(spark, root):
     return reviews.fit_votes(_products(spark, root))
 

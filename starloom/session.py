@@ -4,10 +4,15 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 _LOCAL_FALLBACK: dict[str, str] = {}
+# Folders that work_dir named inside the innermost temporary_folders block.
+_TEMPORARY: ContextVar[list[str] | None] = ContextVar("temporary", default=None)
 
 
 def use_utc(spark: SparkSession) -> None:
@@ -46,7 +51,30 @@ def shared_dir(spark: SparkSession) -> str:
 
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the shared folder for one run of one job."""
-    return f"{shared_dir(spark)}/starloom/{name}-{uuid.uuid4().hex[:12]}"
+    path = f"{shared_dir(spark)}/starloom/{name}-{uuid.uuid4().hex[:12]}"
+    made = _TEMPORARY.get()
+    if made is not None:
+        made.append(path)
+    return path
+
+
+@contextmanager
+def temporary_folders(spark: SparkSession) -> Iterator[None]:
+    """Delete the folders that ``work_dir`` names inside the block when the block ends.
+
+    Jobs wrap their staged inputs and numbered rows in it. Results that read these
+    folders must be written before the end of the block.
+    """
+    made: list[str] = []
+    token = _TEMPORARY.set(made)
+    try:
+        yield
+    finally:
+        _TEMPORARY.reset(token)
+        jvm = spark.sparkContext._jvm
+        for path in made:
+            p = jvm.org.apache.hadoop.fs.Path(path)
+            p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from starloom.schemas import CATALOG_SCHEMA, LOG_SCHEMA
 from starloom.session import relative_path
-from starloom.sources.lines import read_lines
+from starloom.sources.lines import file_lines, read_lines
 
 
 def scan_json_tree(spark: SparkSession, root: str, schema: T.StructType = CATALOG_SCHEMA) -> DataFrame:
@@ -27,17 +27,6 @@ def scan_json_tree(spark: SparkSession, root: str, schema: T.StructType = CATALO
     return df.select(relative_path(spark, F.col("_metadata.file_path"), root).alias("file_path"), *schema.fieldNames())
 
 
-def scan_log_files(spark: SparkSession, root: str, glob: str = "*.json", schema: T.StructType = LOG_SCHEMA) -> DataFrame:
-    """Well-formed JSON-lines log files under ``root`` with ``file_name`` relative to it."""
-    df = (
-        spark.read.schema(schema)
-        .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", glob)
-        .json(root)
-    )
-    return df.select(*schema.fieldNames(), relative_path(spark, F.col("_metadata.file_path"), root).alias("file_name"))
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on its file system (local, HDFS, object store)."""
     jvm = spark.sparkContext._jvm
@@ -72,7 +61,7 @@ def _one_object(line: Column, schema: T.StructType) -> Column:
 
 
 def _is_one_object(arr: Column) -> Column:
-    return arr.isNotNull() & (F.size(arr) == 1) & arr[0].isNotNull()
+    return arr.isNotNull() & (F.size(arr) == 1) & F.get(arr, F.lit(0)).isNotNull()
 
 
 def _not_blank(line: Column) -> Column:
@@ -80,14 +69,19 @@ def _not_blank(line: Column) -> Column:
     return ~line.rlike(r"^\s*$")
 
 
+def flag_records(lines: DataFrame) -> DataFrame:
+    """Lines that are not blank, with ``is_record``: whether one is a complete JSON object."""
+    probe = T.StructType([T.StructField("_", T.StringType())])
+    return lines.where(_not_blank(F.col("line"))).withColumn("is_record", _is_one_object(_one_object(F.col("line"), probe)))
+
+
 def good_lines(lines: DataFrame) -> DataFrame:
     """Lines that hold exactly one complete JSON object (blank and broken lines dropped)."""
-    probe = T.StructType([T.StructField("_", T.StringType())])
-    return lines.where(_not_blank(F.col("line")) & _is_one_object(_one_object(F.col("line"), probe)))
+    return flag_records(lines).where("is_record").drop("is_record")
 
 
-def parse_json_lines(lines: DataFrame, schema: T.StructType = LOG_SCHEMA) -> tuple[DataFrame, DataFrame]:
-    """Split numbered lines into parsed records and rejects.
+def tag_json_lines(lines: DataFrame, schema: T.StructType = LOG_SCHEMA) -> DataFrame:
+    """Parse each line; ``rejected_line`` holds the text of a line that is no record.
 
     A line is good when it holds exactly one complete JSON object: it is parsed as
     the only element of a JSON array, which fails on cut-off text and on anything
@@ -96,12 +90,33 @@ def parse_json_lines(lines: DataFrame, schema: T.StructType = LOG_SCHEMA) -> tup
     """
     as_text = text_schema(schema)
     parsed = lines.where(_not_blank(F.col("line"))).withColumn("_arr", _one_object(F.col("line"), as_text))
-    good_cond = _is_one_object(F.col("_arr"))
-    good = parsed.where(good_cond).select(
-        "file_name", "line_no", *[_typed(F.col("_arr")[0][f.name], f.dataType).alias(f.name) for f in schema.fields]
+    good = _is_one_object(F.col("_arr"))
+    record = F.when(good, F.get(F.col("_arr"), F.lit(0)))
+    return parsed.select(
+        *[c for c in lines.columns if c != "line"],
+        *[_typed(record[f.name], f.dataType).alias(f.name) for f in schema.fields],
+        F.when(~good, F.col("line")).alias("rejected_line"),
     )
-    rejects = parsed.where(~good_cond).select("file_name", "line_no", "line")
-    return good, rejects
+
+
+def split_rejects(tagged: DataFrame, schema: T.StructType = LOG_SCHEMA) -> tuple[DataFrame, DataFrame]:
+    """The records and the rejected lines of ``tag_json_lines`` output, stored or not."""
+    records = tagged.where(F.col("rejected_line").isNull()).drop("rejected_line")
+    rejects = tagged.where(F.col("rejected_line").isNotNull()).withColumnRenamed("rejected_line", "line")
+    return records, rejects.select(*[c for c in rejects.columns if c not in schema.fieldNames()])
+
+
+def parse_json_lines(lines: DataFrame, schema: T.StructType = LOG_SCHEMA) -> tuple[DataFrame, DataFrame]:
+    """Split lines into parsed records and rejects."""
+    return split_rejects(tag_json_lines(lines, schema), schema)
+
+
+def scan_log_files(spark: SparkSession, root: str, glob: str = "*.json") -> DataFrame:
+    """Every log line of the files under ``root``, parsed and tagged, with its ``file_name``.
+
+    Jobs store this once and take records and rejects from the stored rows.
+    """
+    return tag_json_lines(file_lines(spark, spark.read, root, glob))
 
 
 def scan_json_lines(spark: SparkSession, root: str, schema: T.StructType = LOG_SCHEMA, glob: str = "*.json") -> tuple[DataFrame, DataFrame]:

@@ -12,12 +12,19 @@ tasks. The offset table has one row per file split; Spark chooses the join by it
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from starloom.session import relative_path
 
 
+def file_lines(spark: SparkSession, reader: DataFrameReader | DataStreamReader, root: str, glob: str) -> DataFrame:
+    """``line`` and ``file_name`` of files under ``root``, without numbers; for tables and streams."""
+    text = reader.option("recursiveFileLookup", "true").option("pathGlobFilter", glob).text(root)
+    return text.select(F.col("value").alias("line"), relative_path(spark, F.col("_metadata.file_path"), root).alias("file_name"))
+
+
 def read_lines(spark: SparkSession, root: str, glob: str = "*") -> DataFrame:
     """All lines of files under ``root`` (any depth) whose name matches ``glob``.
 

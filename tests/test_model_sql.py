@@ -31,6 +31,10 @@ CASES = {
     "artists_dim": runs.artists_dim,
     "users_distinct": runs.users_distinct,
     "users_current": runs.users_current,
+    "users_history": runs.users_history,
+    "artist_audience": runs.artist_audience,
+    "brand_ratings": runs.brand_ratings,
+    "review_dimensions_literal": runs.review_dimensions_literal,
     "time_millis": runs.time_millis,
     "time_seconds": runs.time_seconds,
     "time_named": runs.time_named,
