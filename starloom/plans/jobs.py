@@ -251,6 +251,14 @@ def build_star_lake(spark: SparkSession, log: DataFrame, catalog: DataFrame, out
     return _counts(spark, [(n, spark.read.schema(df.schema).parquet(f"{out}/{n}")) for n, df in data.items()])
 
 
+LAKE_FACT_SCHEMA = T.StructType(SONGPLAYS_SPEC.schema.fields + [T.StructField("year", I), T.StructField("month", I)])
+
+
+def read_lake_fact(spark: SparkSession, out: str) -> DataFrame:
+    """The fact of a lake star; a lake without plays gives no rows."""
+    return spark.read.schema(LAKE_FACT_SCHEMA).parquet(f"{out}/songplays")
+
+
 def build_star_lake_files(spark: SparkSession, catalog_root: str, log_root: str, out: str) -> DataFrame:
     """The lake star from raw JSON files; log lines that are no record go to ``rejects``."""
     with temporary_folders(spark):

@@ -62,6 +62,7 @@ def test_lake_job_from_files(spark, raw_files):
     for _ in range(2):
         assert counts(jobs.build_star_lake_files(spark, songs, logs, out)) == {"songs": 1, "artists": 1, "users": 1, "time": 2, "songplays": 2}
     assert spark.read.parquet(f"{out}/rejects").count() == 2
+    assert [(r["song_id"], r["year"]) for r in jobs.read_lake_fact(spark, out).collect()] == [("s1", 2021)] * 2
 
 
 def test_stream_stages_records_and_rejects(spark, raw_files):
