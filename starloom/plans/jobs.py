@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,7 +43,7 @@ from starloom.schemas import (
     STAGING_SONGS_SCHEMA,
     TableSpec,
 )
-from starloom.session import temporary_folders, work_dir
+from starloom.session import folder_names, temporary_folders, work_dir
 from starloom.sources.csv import scan_csv_dir
 from starloom.sources.json import (
     flag_records,
@@ -55,6 +56,7 @@ from starloom.sources.json import (
     stage_json_by_paths,
 )
 from starloom.sources.lines import file_lines
+from starloom.sources.parquet import scan_parquet_merged
 
 log = logging.getLogger(__name__)
 
@@ -233,21 +235,42 @@ LAKE_LAYOUT = {
 }
 
 
-def build_star_lake(spark: SparkSession, log: DataFrame, catalog: DataFrame, out: str) -> DataFrame:
-    """Five Parquet datasets replaced on each run; fact and time split by year and month."""
-    data = {
+def lake_datasets(log: DataFrame, catalog: DataFrame) -> dict[str, DataFrame]:
+    return {
         "songs": music.songs_dim(catalog),
         "artists": music.artists_dim(catalog),
         "users": music.users_distinct(log),
         "time": music.time_named(log),
         "songplays": music.songplays_by_title(log, catalog),
     }
+
+
+def write_lake_dataset(df: DataFrame, name: str, out: str, mode: str = "overwrite") -> None:
+    """Write one dataset of the lake star in its layout; ``append`` adds a batch to it."""
+    by = LAKE_LAYOUT[name]
+    if by:
+        write_partitioned(df, f"{out}/{name}", by, mode)
+    else:
+        df.write.mode(mode).parquet(f"{out}/{name}")
+
+
+def describe_lake(spark: SparkSession, out: str) -> DataFrame:
+    """Data dictionary of the datasets below ``out``: each column's type and filled values.
+
+    Everything comes from the files. Batches of a dataset may differ in their columns.
+    """
+    profiles = [
+        quality.profile_columns(scan_parquet_merged(spark, f"{out}/{name}")).select(F.lit(name).alias("table_name"), "*")
+        for name in folder_names(spark, out)
+    ]
+    return reduce(DataFrame.unionByName, profiles)
+
+
+def build_star_lake(spark: SparkSession, log: DataFrame, catalog: DataFrame, out: str) -> DataFrame:
+    """Five Parquet datasets replaced on each run; fact and time split by year and month."""
+    data = lake_datasets(log, catalog)
     for name, df in data.items():
-        by = LAKE_LAYOUT[name]
-        if by:
-            write_partitioned(df, f"{out}/{name}", by)
-        else:
-            df.write.mode("overwrite").parquet(f"{out}/{name}")
+        write_lake_dataset(df, name, out)
     return _counts(spark, [(n, spark.read.schema(df.schema).parquet(f"{out}/{n}")) for n, df in data.items()])
 
 

@@ -70,6 +70,23 @@ def clean_reviews(raw: DataFrame, literal: bool = False) -> DataFrame:
     )
 
 
+#: Which review of a key is the current one: the greatest in this order, nulls lowest.
+REVIEW_RECENCY = ["review_ts", "overall", "votes", "summary", "review_text", "asin", "user_id"]
+
+
+def current_reviews(raw: DataFrame) -> DataFrame:
+    """Review records in the columns of the current-review table."""
+    return clean_reviews(raw).select(
+        "review_id", "asin", "user_id", "overall", F.col("reviewText").alias("review_text"), "summary", "review_ts", "votes"
+    )
+
+
+def latest_reviews(rows: DataFrame) -> DataFrame:
+    """The latest row of each ``review_id``, taken whole."""
+    latest = rows.groupBy("review_id").agg(F.max(F.struct(*REVIEW_RECENCY)).alias("latest"))
+    return latest.select("review_id", "latest.*").select(*rows.columns)
+
+
 # ---------------------------------------------------------------- joins
 
 

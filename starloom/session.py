@@ -82,6 +82,13 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+def folder_names(spark: SparkSession, root: str) -> list[str]:
+    """Names of the folders directly below ``root``, in order."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+    found = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(p)
+    return sorted(f.getPath().getName() for f in found if f.isDirectory())
+
+
 def qualified_root(spark: SparkSession, root: str) -> str:
     """The encoded absolute path part of ``root`` as its file system names it."""
     jvm = spark.sparkContext._jvm

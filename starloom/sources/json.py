@@ -64,7 +64,7 @@ def _is_one_object(arr: Column) -> Column:
     return arr.isNotNull() & (F.size(arr) == 1) & F.get(arr, F.lit(0)).isNotNull()
 
 
-def _not_blank(line: Column) -> Column:
+def not_blank(line: Column) -> Column:
     """Neither empty nor white space only."""
     return ~line.rlike(r"^\s*$")
 
@@ -72,7 +72,7 @@ def _not_blank(line: Column) -> Column:
 def flag_records(lines: DataFrame) -> DataFrame:
     """Lines that are not blank, with ``is_record``: whether one is a complete JSON object."""
     probe = T.StructType([T.StructField("_", T.StringType())])
-    return lines.where(_not_blank(F.col("line"))).withColumn("is_record", _is_one_object(_one_object(F.col("line"), probe)))
+    return lines.where(not_blank(F.col("line"))).withColumn("is_record", _is_one_object(_one_object(F.col("line"), probe)))
 
 
 def good_lines(lines: DataFrame) -> DataFrame:
@@ -89,7 +89,7 @@ def tag_json_lines(lines: DataFrame, schema: T.StructType = LOG_SCHEMA) -> DataF
     read as text, then cast, so quoted numbers still load and non-numbers give null.
     """
     as_text = text_schema(schema)
-    parsed = lines.where(_not_blank(F.col("line"))).withColumn("_arr", _one_object(F.col("line"), as_text))
+    parsed = lines.where(not_blank(F.col("line"))).withColumn("_arr", _one_object(F.col("line"), as_text))
     good = _is_one_object(F.col("_arr"))
     record = F.when(good, F.get(F.col("_arr"), F.lit(0)))
     return parsed.select(

@@ -12,6 +12,7 @@ from starloom.functions.text import number_text
 from starloom.operators.merge import new_keys
 from starloom.plans import reviews
 from starloom.sources.json import parse_json_lines, stage_json_by_paths
+from starloom.sources.parquet import scan_parquet_merged
 from starloom.streaming import incremental
 
 
@@ -65,7 +66,7 @@ def test_number_text_keeps_all_digits(spark):
 @pytest.fixture
 def log_folder(tmp_path):
     play = {"page": "NextSong", "sessionId": 1, "ts": 1614300000000, "song": "S", "artist": "A", "length": 10.0, "userId": "7"}
-    for i, sessions in enumerate([[1, 2], [1, 3], [4, 3]]):
+    for i, sessions in enumerate([[1, 2, None], [1, 3, None], [4, 3]]):
         path = tmp_path / "logs" / f"2021-02-0{i + 1}-events.json"
         path.parent.mkdir(exist_ok=True)
         path.write_text("".join(json.dumps(play | {"sessionId": s}) + "\n" for s in sessions))
@@ -80,10 +81,60 @@ def test_streamed_facts_do_not_depend_on_batches_or_replays(spark, log_folder, f
     run = lambda: incremental.stream_songplays(spark, where[0], catalog, where[1], where[2], files_per_batch=files)
     run()
     facts = incremental.read_facts(spark, where[1])
-    assert sorted(r["session_id"] for r in facts.select(F.col("session_id")).collect()) == [1, 2, 3, 4]
+    assert sorted(r["session_id"] for r in facts.fillna(0, "session_id").collect()) == [0, 0, 1, 2, 3, 4]
     commits = log_folder / "checkpoint" / "commits"
     last = max(int(p.name) for p in commits.iterdir() if p.name.isdigit())
     (commits / str(last)).unlink()
     (commits / f".{last}.crc").unlink(missing_ok=True)
     run()
-    assert incremental.read_facts(spark, where[1]).count() == 4
+    assert incremental.read_facts(spark, where[1]).count() == 6
+
+
+def test_a_stopped_stream_goes_on_from_its_checkpoint(spark, log_folder):
+    catalog = spark.createDataFrame([("S", "A", 10.0, "s1", "a1")], "title string, artist_name string, duration double, song_id string, artist_id string")
+    where = str(log_folder / "logs"), catalog, str(log_folder / "fact"), str(log_folder / "checkpoint")
+    incremental.stream_songplays(spark, *where, most_batches=1)
+    assert incremental.read_facts(spark, where[2]).count() < 6
+    for _ in range(2):
+        incremental.stream_songplays(spark, *where)
+        assert sorted(r["session_id"] for r in incremental.read_facts(spark, where[2]).fillna(0, "session_id").collect()) == [0, 0, 1, 2, 3, 4]
+
+
+@pytest.mark.parametrize("files", [1, None])
+def test_ledger_counts_every_line_once(spark, tmp_path, files):
+    texts = {"a.json": '{"ts": 5}\n\n{"ts": "3"}\n{"ts"\n', "b.json": " \n", "c.json": "junk\njunk\n"}
+    (tmp_path / "logs").mkdir()
+    for name, text in texts.items():
+        (tmp_path / "logs" / name).write_text(text)
+    for _ in range(2):
+        incremental.ingest_raw_logs(spark, str(tmp_path / "logs"), str(tmp_path), str(tmp_path / "checkpoint"), files)
+        ledger, staged, rejects = (incremental.read_ingested(spark, str(tmp_path), t) for t in ("ledger", "staging", "rejects"))
+        columns = ["file_name", "total_lines", "blank_lines", "loaded", "rejected", "first_ts", "last_ts"]
+        assert sorted(tuple(r) for r in ledger.select(columns).collect()) == [
+            ("a.json", 4, 1, 2, 1, 3, 5), ("b.json", 1, 1, 0, 0, None, None), ("c.json", 2, 0, 0, 2, None, None),
+        ]
+        assert sorted(r["ts"] for r in staged.collect()) == [3, 5]
+        assert sorted(r["line"] for r in rejects.collect()) == ["junk", "junk", '{"ts"']
+
+
+@pytest.mark.parametrize("files", [1, None])
+def test_the_latest_review_counts_in_any_order_of_arrival(spark, tmp_path, files):
+    review = {"asin": "p", "reviewerID": "u", "unixReviewTime": 20, "overall": 3.0, "vote": "1,000"}
+    arrivals = [[review, review | {"unixReviewTime": 10, "overall": 5.0}], [review | {"overall": None}, review | {"asin": "q"}], [review]]
+    (tmp_path / "in").mkdir()
+    for i, rows in enumerate(arrivals):
+        (tmp_path / "in" / f"{i}.json").write_text("".join(json.dumps(r) + "\n" for r in rows))
+    for _ in range(2):
+        incremental.merge_reviews(spark, str(tmp_path / "in"), str(tmp_path / "reviews"), str(tmp_path / "checkpoint"), files)
+        kept = incremental.read_reviews(spark, str(tmp_path / "reviews")).collect()
+        assert sorted((r["asin"], r["overall"], r["votes"]) for r in kept) == [("p", 3.0, 1000), ("q", 3.0, 1000)]
+
+
+def test_partition_text_keeps_its_form(spark, tmp_path):
+    path = str(tmp_path / "songs")
+    rows = spark.createDataFrame([("a", 1999, "007"), ("b", 2001, "12")], "song_id string, year int, artist_id string")
+    rows.where("year = 1999").write.partitionBy("year", "artist_id").parquet(path)
+    rows.where("year = 2001").withColumn("duration", F.lit(1.5)).write.mode("append").partitionBy("year", "artist_id").parquet(path)
+    merged = scan_parquet_merged(spark, path)
+    assert dict(merged.dtypes) == {"song_id": "string", "duration": "double", "year": "int", "artist_id": "string"}
+    assert {tuple(r) for r in merged.select("song_id", "duration", "year", "artist_id").collect()} == {("a", None, 1999, "007"), ("b", 1.5, 2001, "12")}
