@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import json
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -24,6 +25,8 @@ from pyspark.sql import functions as F
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Longer texts are encoded part by part.
 PART_CHARS = 200_000
+#: White space, as the split pattern knows it, in runs too long for its look-ahead.
+LONG_SPACE = re.compile(rf"[^\S\x1c-\x1f]{{{PART_CHARS},}}")
 
 
 def read_vocabulary(path: str) -> bytes:
@@ -56,9 +59,9 @@ def token_ranks(vocabulary: bytes) -> dict[bytes, int]:
     }
 
 
-@lru_cache(maxsize=2)
-def encoding(vocabulary: bytes) -> tiktoken.Encoding:
-    return tiktoken.Encoding("local", pat_str=SPLIT_PATTERN, mergeable_ranks=token_ranks(vocabulary), special_tokens={})
+@lru_cache(maxsize=4)
+def encoding(vocabulary: bytes, pattern: str = SPLIT_PATTERN) -> tiktoken.Encoding:
+    return tiktoken.Encoding("local", pat_str=pattern, mergeable_ranks=token_ranks(vocabulary), special_tokens={})
 
 
 def safe_parts(text: str, size: int = PART_CHARS) -> Iterator[str]:
@@ -82,8 +85,15 @@ def safe_parts(text: str, size: int = PART_CHARS) -> Iterator[str]:
 def encode_text(text: str | None, vocabulary: bytes) -> bytes:
     if not text:
         return b""
-    encode = encoding(vocabulary).encode_ordinary
-    return b"".join(np.array(encode(part), dtype="<u4").tobytes() for part in safe_parts(text))
+    encode, start, ids = encoding(vocabulary).encode_ordinary, 0, []
+    for space in LONG_SPACE.finditer(text) if len(text) >= PART_CHARS else ():
+        # The run is one match, but for its last character if more text follows.
+        end = space.end() - (space.end() < len(text))
+        ids += [encode(part) for part in safe_parts(text[start : space.start()])]
+        ids.append(encoding(vocabulary, r"(?s:.+)").encode_ordinary(text[space.start() : end]))
+        start = end
+    ids += [encode(part) for part in safe_parts(text[start:])]
+    return b"".join(np.array(part, dtype="<u4").tobytes() for part in ids)
 
 
 def encode(text: Column, vocabulary: bytes) -> Column:

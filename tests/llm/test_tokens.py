@@ -30,6 +30,17 @@ def test_ids_equal_the_tokenizers_library(tokenizer, name):
         assert byte_bpe.encode_text(text, vocabulary) == struct.pack(f"<{len(ids)}I", *ids)
 
 
+@pytest.mark.parametrize("after", ["", "x", " x", "é  "])
+def test_long_white_space_is_encoded_like_any_other(after):
+    vocabulary = byte_bpe.read_vocabulary(vocabulary_file("byte_bpe_50k.tiktoken"))
+    text = "a b" + " \n\t" * 70_000 + after
+    ids = byte_bpe.encoding(vocabulary).encode_ordinary(text)
+    assert byte_bpe.encode_text(text, vocabulary) == struct.pack(f"<{len(ids)}I", *ids)
+    longest = "\n" * 2_000_000 + after
+    packed = byte_bpe.encode_text(longest, vocabulary)
+    assert byte_bpe.encoding(vocabulary).decode(struct.unpack(f"<{len(packed) // 4}I", packed)) == longest
+
+
 def test_parts_encode_like_the_whole():
     encode = byte_bpe.encoding(byte_bpe.read_vocabulary(vocabulary_file("byte_bpe_50k.tiktoken"))).encode_ordinary
     text = "a b  c1 2 3\n d!! e   f it's " * 30
