@@ -21,23 +21,44 @@ are scanned alike; an empty table gives an empty result; other columns are kept.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 KINDS = ("assign", "access", "hex", "random")
-ASSIGN = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+NAME = "(?i:password|passwd|secret|token|api_?key)"
+ASSIGN = rf"""({NAME})["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ASSIGN_VALUE = 6
 ACCESS = r"AKIA[A-Z0-9]{16,}"
 HEX = r"[0-9a-f]{24,}"
 CANDIDATE = r"[A-Za-z0-9+/_-]{20,}"
+#: Strings that hold, or name, a secret of a known form.
+KNOWN = f"{ASSIGN}|{ACCESS}|{HEX}|{NAME}$"
 #: Lengths at which a new band begins.
 BANDS = (20, 28, 40, 64)
 FALSE_DISCOVERIES = 0.01
+HIGHEST_LEVEL = 10_000.0
 #: Properties of written text, as upper bounds: pairs of equal characters, changes
 #: between upper case, lower case and digits, and the correlation of neighbours.
 TEXT_EQUAL_PAIRS, TEXT_CHANGES, TEXT_CORRELATION = 0.065, 0.15, 0.5
 REPLACEMENT = "[SECRET]"
+#: Spans that are gathered at once.
+BLOCK = 256
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with the value computed once, even if functions on arrays use it."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
+def blocks_of(items: Column) -> Column:
+    """An array that is not empty, cut into arrays of ``BLOCK`` items.
+
+    Growing an array copies it. So long results are grown in blocks, which are then joined.
+    """
+    last = ((F.size(items) - 1) / BLOCK).cast("int")
+    return F.transform(F.sequence(F.lit(0), last), lambda i: F.slice(items, i * BLOCK + 1, BLOCK))
 
 
 def spans_of(text: Column, pattern: str, kind: str) -> Column:
@@ -45,18 +66,28 @@ def spans_of(text: Column, pattern: str, kind: str) -> Column:
 
     What lies between the matches gives their places: Spark has no function for those.
     """
-    between, found = F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     empty = "struct<at:int,spans:array<struct<start:int,rank:int,end:int,value:string>>>"
     no_spans = F.from_json(F.lit('{"at":0,"spans":[]}'), empty)
 
+    def span(start: Column, end: Column, value: Column) -> Column:
+        return F.struct(start.alias("start"), F.lit(KINDS.index(kind)).alias("rank"), end.alias("end"), value.alias("value"))
+
     def add(done: Column, pair: Column) -> Column:
         start = done["at"] + F.length(pair["between"])
         end = start + F.length(pair["found"])
-        span = F.struct(start.alias("start"), F.lit(KINDS.index(kind)).alias("rank"), end.alias("end"), pair["found"].alias("value"))
-        return F.struct(end.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
+        return F.struct(end.alias("at"), F.concat(done["spans"], F.array(span(start, end, pair["found"]))).alias("spans"))
 
-    pairs = F.arrays_zip(F.slice(between, 1, F.size(found)).alias("between"), found.alias("found"))
-    return F.when(text.rlike(pattern), F.aggregate(pairs, no_spans, add, lambda done: done["spans"])).otherwise(no_spans["spans"])
+    def join(done: Column, block: Column) -> Column:
+        moved = F.transform(block["spans"], lambda s: span(s["start"] + done["at"], s["end"] + done["at"], s["value"]))
+        return F.struct((done["at"] + block["at"]).alias("at"), F.concat(done["spans"], moved).alias("spans"))
+
+    between = F.split(text, pattern, -1)
+    pairs = let(
+        F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
+        lambda found: F.arrays_zip(F.slice(between, F.lit(1), F.size(found)).alias("between"), found.alias("found")),
+    )
+    blocks = F.transform(let(pairs, blocks_of), lambda block: F.aggregate(block, no_spans, add))
+    return F.when(text.rlike(pattern), F.aggregate(blocks, no_spans, join, lambda done: done["spans"])).otherwise(no_spans["spans"])
 
 
 def base_spans(text: Column) -> Column:
@@ -73,56 +104,60 @@ def alphabet_size(value: Column) -> Column:
     )
 
 
+def serial_correlation(codes: Column) -> Column:
+    """How much the numbers of an array tell about the next ones, from -0.99 to 0.99."""
+    total = lambda numbers: F.aggregate(numbers, F.lit(0.0), lambda done, x: done + x)
+    n = F.size(codes)
+
+    def correlation(apart: Column) -> Column:
+        spread = total(F.transform(apart, lambda x: x * x))
+        together = total(F.zip_with(F.slice(apart, F.lit(1), n - 1), F.slice(apart, F.lit(2), n - 1), lambda x, y: x * y))
+        return F.greatest(F.lit(-0.99), F.least(F.lit(0.99), together / F.greatest(spread, F.lit(1e-9))))
+
+    return let(let(total(codes) / n, lambda mean: F.transform(codes, lambda x: x - mean)), correlation)
+
+
 def surprise(value: Column) -> Column:
     """Minus the natural logarithm of the probability that written text looks so random."""
-    n, letters = F.length(value), F.split(value, "(?!^)")
-    size = alphabet_size(value)
+    n, letters, size = F.length(value), F.split(value, "(?!^)"), alphabet_size(value)
+
+    def uniformity(squares: Column) -> Column:
+        chi_squared = size / n * squares - n
+        pairs = F.greatest((n * (chi_squared + n) / size - n) / 2, F.lit(0.5))
+        expected = TEXT_EQUAL_PAIRS * n * (n - 1) / 2
+        return F.when(pairs < expected, expected - pairs - pairs * F.log(expected / pairs)).otherwise(0.0)
+
+    def runs(rate: Column) -> Column:
+        bits = rate * F.log(rate / TEXT_CHANGES) + (1 - rate) * F.log((1 - rate) / (1 - TEXT_CHANGES))
+        return F.when(rate > TEXT_CHANGES, (n - 1) * bits).otherwise(0.0)
 
     squares = F.aggregate(
         F.array_distinct(letters), F.lit(0.0), lambda total, c: total + F.pow(n - F.length(F.replace(value, c, F.lit(""))), F.lit(2))
     )
-    chi_squared = size / n * squares - n
-    pairs = (n * (chi_squared + n) / size - n) / 2
-    expected = TEXT_EQUAL_PAIRS * n * (n - 1) / 2
-    x = F.greatest(pairs, F.lit(0.5))
-    uniformity = F.when(x < expected, expected - x - x * F.log(expected / x)).otherwise(0.0)
-
     classes = F.regexp_replace(F.regexp_replace(F.regexp_replace(value, "[A-Z]+", "A"), "[a-z]+", "a"), "[0-9]+", "0")
     rate = F.least(F.lit(0.999), (F.length(classes) - 1) / (n - 1))
-    bits = rate * F.log(rate / TEXT_CHANGES) + (1 - rate) * F.log((1 - rate) / (1 - TEXT_CHANGES))
-    runs = F.when(rate > TEXT_CHANGES, (n - 1) * bits).otherwise(0.0)
-
-    codes = F.transform(letters, lambda c: F.ascii(c).cast("double"))
-    mean = F.aggregate(codes, F.lit(0.0), lambda total, c: total + c) / n
-    apart = F.transform(codes, lambda c: c - mean)
-    add = lambda total, c: total + c
-    spread = F.aggregate(F.transform(apart, lambda c: c * c), F.lit(0.0), add)
-    together = F.aggregate(F.zip_with(F.slice(apart, F.lit(1), n - 1), F.slice(apart, F.lit(2), n - 1), lambda a, b: a * b), F.lit(0.0), add)
-    correlation = F.greatest(F.lit(-0.99), F.least(F.lit(0.99), together / F.greatest(spread, F.lit(1e-9))))
+    correlation = let(F.transform(letters, lambda c: F.ascii(c).cast("double")), serial_correlation)
     z = (F.atanh(correlation) - math.atanh(TEXT_CORRELATION)) * F.sqrt(n - 3)
     serial = F.log1p(F.exp(F.least(F.lit(500.0), -1.702 * z)))  # a logistic curve in place of the normal one
-
-    total = uniformity + runs + serial
-    return total - F.log(1 + total + total * total / 2)
+    return let(let(squares, uniformity) + let(rate, runs) + serial, lambda total: total - F.log(1 + total + total * total / 2))
 
 
 def band_of(length: Column) -> Column:
     return sum((F.when(length >= start, 1).otherwise(0) for start in BANDS[1:]), F.lit(0))
 
 
-def candidates(text: Column, base: Column) -> Column:
+def candidates(text: Column) -> Column:
     """Long strings with letters and digits outside the known forms, with ``level`` and ``band``.
 
-    ``level`` is the surprise in tenths, rounded down.
+    ``level`` is the surprise in tenths, rounded down, up to ``HIGHEST_LEVEL``.
     """
-    mixed = lambda s: s["value"].rlike("[0-9]") & s["value"].rlike("[A-Za-z]")
-    free = lambda s: ~F.exists(base, lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
-    found = F.filter(F.filter(spans_of(text, CANDIDATE, "random"), mixed), free)
+    free = lambda s: s["value"].rlike("[0-9]") & s["value"].rlike("[A-Za-z]") & ~s["value"].rlike(KNOWN)
+    found = F.filter(spans_of(text, f"{ASSIGN}|{CANDIDATE}", "random"), free)
     return F.transform(
         found,
         lambda s: F.struct(
             s["start"].alias("start"), s["rank"].alias("rank"), s["end"].alias("end"), s["value"].alias("value"),
-            F.floor(surprise(s["value"]) * 10).cast("int").alias("level"), band_of(F.length(s["value"])).alias("band"),
+            F.floor(F.least(surprise(s["value"]) * 10, F.lit(HIGHEST_LEVEL))).cast("int").alias("level"), band_of(F.length(s["value"])).alias("band"),
         ),
     )
 
@@ -133,8 +168,8 @@ def thresholds(docs: DataFrame, share: float = FALSE_DISCOVERIES) -> list[int |
     The driver gets counts by band and level only.
     """
     text = F.coalesce("text", F.lit(""))
-    found = docs.where(text.rlike(CANDIDATE)).select(F.explode(candidates(text, base_spans(text))).alias("c"))
-    counts = found.groupBy("c.band", F.least("c.level", F.lit(10_000)).alias("level")).count().collect()
+    found = docs.where(text.rlike(CANDIDATE)).select(F.explode(candidates(text)).alias("c"))
+    counts = found.groupBy("c.band", "c.level").count().collect()
     result: list[int | None] = []
     for band in range(len(BANDS)):
         levels = sorted(((r["level"], r["count"]) for r in counts if r["band"] == band), reverse=True)
@@ -159,7 +194,7 @@ def find_secrets(docs: DataFrame, share: float = FALSE_DISCOVERIES) -> DataFrame
     if not any(level is not None for level in least):
         return docs.withColumn("secret_spans", F.col("base_spans"))
     cut = F.array(*[F.lit(level).cast("int") for level in least])
-    chosen = F.filter(candidates(text, F.col("base_spans")), lambda c: F.coalesce(c["level"] >= F.get(cut, c["band"]), F.lit(False)))
+    chosen = F.filter(candidates(text), lambda c: F.coalesce(c["level"] >= F.get(cut, c["band"]), F.lit(False)))
     plain = F.transform(chosen, lambda c: F.struct(*[c[f].alias(f) for f in ("start", "rank", "end", "value")]))
     more = F.when(text.rlike(CANDIDATE), F.array_sort(F.concat("base_spans", plain))).otherwise(F.col("base_spans"))
     return docs.withColumn("secret_spans", more)
@@ -173,12 +208,23 @@ def listed(spans: Column) -> Column:
 
 def redact(text: Column, spans: Column, replacement: str = REPLACEMENT) -> Column:
     """The text with each span, or chain of overlapping spans, replaced."""
-    first = F.from_json(F.lit('{"at":0,"parts":[]}'), "struct<at:int,parts:array<string>>")
+    none = F.from_json(F.lit('{"at":0,"parts":[]}'), "struct<at:int,parts:array<string>>")
+    state = lambda at, parts: F.struct(at.alias("at"), parts.alias("parts"))
+
+    def add_block(done: Column, block: Column) -> Column:
+        """Cut out the part of the text with the block's spans, then go through that."""
+        end = F.array_max(F.transform(block, lambda s: s["end"]))
+        part = F.struct(done["at"].alias("at"), F.substring(text, done["at"] + 1, end - done["at"]).alias("text"))
+
+        def replaced(part: Column) -> Column:
+            def add(done: Column, span: Column) -> Column:
+                before = F.substring(part["text"], done["at"] - part["at"] + 1, span["start"] - done["at"])
+                parts = F.when(span["start"] >= done["at"], F.concat(done["parts"], F.array(before))).otherwise(done["parts"])
+                return state(F.greatest(done["at"], span["end"]), parts)
+
+            return F.aggregate(block, state(part["at"], none["parts"]), add)
 
-    def add(done: Column, span: Column) -> Column:
-        before = F.substring(text, done["at"] + 1, span["start"] - done["at"])
-        parts = F.when(span["start"] >= done["at"], F.concat(done["parts"], F.array(before))).otherwise(done["parts"])
-        return F.struct(F.greatest(done["at"], span["end"]).alias("at"), parts.alias("parts"))
+        return let(let(part, replaced), lambda found: state(found["at"], F.concat(done["parts"], found["parts"])))
 
     rest = lambda done: F.array_join(F.concat(done["parts"], F.array(F.substring(text, done["at"] + 1, F.length(text)))), replacement)
-    return F.when(F.size(spans) > 0, F.aggregate(spans, first, add, rest)).otherwise(text)
+    return F.when(F.size(spans) > 0, F.aggregate(blocks_of(spans), none, add_block, rest)).otherwise(text)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import os
 import random
 import re
@@ -53,6 +54,19 @@ def test_secrets_are_found_and_redacted(spark, docs, no_docs):
     assert secrets.find_secrets(no_docs).count() == 0
 
 
+def test_secrets_in_long_texts(spark):
+    """A list of many digests, and one long random string; both are made up for the test."""
+    made_up = random.Random(1)
+    digests = [made_up.randbytes(16).hex() for _ in range(3_000)]
+    blob = base64.b64encode(made_up.randbytes(150_000)).decode()
+    rows = spark.createDataFrame([(1, " ".join(digests)), (2, f"see {blob}")], "doc_id long, text string")
+    found = secrets.find_secrets(rows).select("secret_spans", secrets.redact(F.col("text"), F.col("secret_spans")).alias("t"))
+    many, one = found.orderBy("doc_id").collect()
+    assert [(s["start"], s["end"], s["value"]) for s in many["secret_spans"]] == [(33 * i, 33 * i + 32, d) for i, d in enumerate(digests)]
+    assert many["t"] == " ".join(["[SECRET]"] * len(digests))
+    assert [(s["start"], s["end"]) for s in one["secret_spans"]] == [(4, 4 + len(blob))] and one["t"] == "see [SECRET]"
+
+
 def test_digests_of_similar_texts_are_similar(docs):
     rng = random.Random(3)
     words = ["".join(rng.choices("abcdefghij", k=6)) for _ in range(400)]
