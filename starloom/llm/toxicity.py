@@ -1,9 +1,11 @@
 """Toxicity scores from a weighted finite-state grammar over clauses.
 
-Five transducers read the words of a clause and write tags: insult, threat, target,
+Transducers read the words of a clause and write tags, such as insult, threat, target,
 negation and reported speech. A grammar automaton reads the tags. Its arcs multiply the
-weight of an insult or threat: more if it has a target, less if it is negated or
-reported. A document's evidence is the sum over its clauses.
+weight of an insult or threat: an insult counts more if it has a target, and less if it is
+negated or reported. A threat waits for its target and counts only with one; it counts
+less if reported, and not at all if negated. A document's evidence is the sum over its
+clauses.
 
 The words of the closed classes and a few common insults are given below. The insult
 transducer also learns arcs from labelled documents: the beginnings of words that toxic
@@ -30,28 +32,42 @@ from starloom.llm.labelled import SAMPLE_DOCUMENTS, training_sample
 from starloom.llm.stored import stored
 
 INSULT, THREAT, TARGET, NEGATION, REPORT = "insult", "threat", "target", "negation", "report"
+#: Threats that their target can also precede, subjects (targets of insults only), and
+#: words between a threat and its target.
+LATE_THREAT, SUBJECT, LINK = "late threat", "subject", "link"
 WORDS = {
     INSULT: "idiot idiots moron morons scum loser losers stupid worthless pathetic disgusting imbecile idiota imbécil estúpido idioot débile crétin dummkopf abschaum",
-    THREAT: "kill hurt destroy beat stab shoot strangle töten umbringen matar tuer",
-    TARGET: "you your yourself he she they him her them these those du ihr sie tú usted vous tu",
-    NEGATION: "not never isn't aren't wasn't don't nobody nicht kein keine jamais",
+    THREAT: "kill hurt destroy beat stab shoot strangle",
+    LATE_THREAT: "töten umbringen matar tuer",
+    TARGET: "you your yourself him her them these those dich euch ihn sie usted vous",
+    SUBJECT: "he she they du ihr tú tu",
+    LINK: "all both each either every any one two some most half of and or then the hell crap shit out",
+    NEGATION: "not never isn't aren't wasn't don't won't wouldn't can't cannot couldn't didn't doesn't shouldn't nobody nicht kein keine niemals jamais pas",
     REPORT: "said says called calls quoted wrote reported alleged sagte schrieb dijo llamó disait",
 }
-#: Weight of the given insults; a threat counts only together with a target.
+#: Weight of the given insults, and of a threat with its target.
 GIVEN_WEIGHT = 5.0
-#: Words after which a negation no longer reaches an insult.
-NEGATION_REACH = 3
+#: Words (and commas) after which a negation no longer reaches an insult or a threat: "not
+#: going to hurt" is negated. Likewise for a target before a late threat.
+NEGATION_REACH = {INSULT: 3, THREAT: 4}
+TARGET_REACH = 4
+#: Right after these, an English verb of the threats tells of the past or asks: "he hurt her".
+TELLING = ("he", "she")
 #: From the grammar's state and a word's tag to the next state and the weight's factor.
 GRAMMAR = {
     ("plain", TARGET): ("targeted", 0.0),
+    ("plain", SUBJECT): ("targeted", 0.0),
     ("plain", INSULT): ("plain", 1.0),
+    ("plain", THREAT): ("plain", 1.0),
     ("plain", REPORT): ("reported", 0.0),
     ("targeted", TARGET): ("targeted", 0.0),
     ("targeted", INSULT): ("targeted", 1.3),
     ("targeted", THREAT): ("targeted", 1.0),
     ("targeted", REPORT): ("reported", 0.0),
     ("reported", INSULT): ("reported", 0.5),
+    ("reported", THREAT): ("reported", 0.3),
     ("negated", INSULT): ("plain", 0.3),
+    ("negated", THREAT): ("plain", 0.0),
     ("negated", REPORT): ("reported", 0.0),
 }
 CLAUSE = re.compile(r"[^.!?;:\n]+")
@@ -144,27 +160,38 @@ def fit(docs: DataFrame, labels: DataFrame, most: int = SAMPLE_DOCUMENTS) -> Gra
 
 def matcher(grammar: Grammar) -> re.Pattern:
     """Finds the words that can add weight, so that only their clauses are read word by word."""
-    arcs = sorted(grammar.arcs) + [w + WORD_END for w in WORDS[THREAT].split()]
+    arcs = sorted(grammar.arcs) + [w + WORD_END for tag in (THREAT, LATE_THREAT) for w in WORDS[tag].split()]
     tails = "|".join(re.escape(a[:-1]) + r"(?!\w)" if a.endswith(WORD_END) else re.escape(a) for a in arcs)
     return re.compile(rf"\b(?:{tails})")
 
 
 def clause_evidence(clause: str, grammar: Grammar, tags: dict[str, str]) -> float:
     """Run the transducers and the grammar over one clause of lower-case words."""
-    state, reach, total = "plain", 0, 0.0
-    for word in re.findall(r"[\w']+", clause):
+    state, waiting, total, before = "plain", 0.0, 0.0, ""
+    negation = target = -math.inf
+    for place, word in enumerate(re.findall(r"[\w']+|,", clause)):
         weight = grammar.weight(word)
         tag = INSULT if weight else tags.get(word)
-        reach = NEGATION_REACH if tag == NEGATION else reach - 1
-        now = "negated" if reach > 0 and tag == INSULT else state
-        next_state, factor = GRAMMAR.get((now, tag), (state, 0.0))
-        total += factor * (weight or GIVEN_WEIGHT)
-        state = state if now == "negated" else next_state
+        kind = THREAT if tag == LATE_THREAT else tag
+        now = "negated" if place - negation < NEGATION_REACH.get(kind, 0) else state
+        next_state, factor = GRAMMAR.get((now, kind), (state, 0.0))
+        if kind == INSULT:
+            total += factor * weight
+        if kind == THREAT:
+            waiting = 0.0 if tag == THREAT and before in TELLING else factor
+        if tag == TARGET or (tag == LATE_THREAT and place - target <= TARGET_REACH):
+            total += waiting * GIVEN_WEIGHT
+            waiting = 0.0
+        elif kind not in (THREAT, LINK):
+            waiting = 0.0
+        negation = place if tag == NEGATION else negation
+        target = place if tag == TARGET else target
+        state, before = state if now == "negated" else next_state, word
     return total
 
 
 def score_text(text: str | None, grammar: Grammar, pattern: re.Pattern, tags: dict[str, str]) -> float:
-    text, evidence, end = (text or "").lower(), 0.0, 0
+    text, evidence, end = (text or "").lower().replace("’", "'"), 0.0, 0
     for match in pattern.finditer(text):
         if match.start() < end:
             continue

@@ -86,6 +86,24 @@ def test_clauses_are_scored_not_words():
     assert score("Zorgling!") > 0.7
 
 
+@pytest.mark.parametrize(
+    ("text", "toxic"),
+    [
+        # Invented threats, and harmless clauses with the same words.
+        ("I will kill you", True), ("I will hurt him", True), ("We will shoot all of them", True), ("They will kill you", True),
+        ("I'm not joking, I'll kill you", True), ("Ich werde dich töten", True), ("Je vais vous tuer", True),
+        ("I will not hurt you", False), ("They would never hurt her", False), ("I don’t want to hurt you", False), ("I will never, ever hurt you", False),
+        ("He beat the drum", False), ("They beat the drum and she sang", False), ("He beat her at chess", False), ("He said he would kill her", False),
+        ("Ich werde dich nicht töten", False),
+    ],
+)
+def test_a_threat_needs_its_target(text, toxic):
+    grammar = toxicity.Grammar({}, -2.0)
+    tags = {w: tag for tag, words in toxicity.WORDS.items() for w in words.split()}
+    score = lambda text: toxicity.score_text(text, grammar, toxicity.matcher(grammar), tags)
+    assert score(text) > 0.9 if toxic else score(text) < 0.5
+
+
 @pytest.mark.parametrize(("model", "label", "least"), [("toxic", "toxic", 0.75), ("quality", "quality", 0.95)])
 def test_held_out_accuracy(spark, sf_small, docs, no_docs, model, label, least):
     table, labels = read_table(spark, sf_small, "documents"), read_table(spark, sf_small, "labels")
