@@ -1,16 +1,20 @@
 """Find secrets in texts: known forms, and other strings that look random.
 
 Known forms are assignments to names such as ``password``, access keys, and long runs of
-hexadecimal digits. Other long strings of letters and digits go through a battery of
+hexadecimal digits. Other long strings of letters or digits go through a battery of
 tests. Each test gives the probability of a result at least as extreme for written text:
 
 * uniformity: the chi-squared statistic of the characters over the alphabet of the
   inferred encoding, which for a given length counts pairs of equal characters;
 * runs: how often letter case and digits take turns;
-* serial correlation: how much a character tells about the next one.
+* serial correlation: how much a character tells about the next one;
+* neighbours: how many pairs of adjacent letters are usual in words.
 
+Strings with letters and digits take the first three tests, strings without digits take
+runs and neighbours, and strings without letters take uniformity and serial correlation.
 Fisher's method combines them. Thresholds then control the share of false discoveries
-over the whole table, by the Benjamini-Hochberg rule within each band of lengths.
+over the whole table, by the Benjamini-Hochberg rule within each of these kinds and each
+band of lengths. So the many long words of a corpus do not hide its random keys.
 
 All work is done by built-in SQL functions within a document's row, without a shuffle.
 
@@ -35,6 +39,8 @@ HEX = r"[0-9a-f]{24,}"
 CANDIDATE = r"[A-Za-z0-9+/_-]{20,}"
 #: Strings that hold, or name, a secret of a known form.
 KNOWN = f"{ASSIGN}|{ACCESS}|{HEX}|{NAME}$"
+#: Letters, or digits, that a string of only these and separators needs for the tests.
+FEWEST = 4
 #: Lengths at which a new band begins.
 BANDS = (20, 28, 40, 64)
 FALSE_DISCOVERIES = 0.01
@@ -42,6 +48,16 @@ HIGHEST_LEVEL = 10_000.0
 #: Properties of written text, as upper bounds: pairs of equal characters, changes
 #: between upper case, lower case and digits, and the correlation of neighbours.
 TEXT_EQUAL_PAIRS, TEXT_CHANGES, TEXT_CORRELATION = 0.065, 0.15, 0.5
+#: The same for written numbers, whose digits repeat more, and the least share of usual
+#: pairs among the adjacent letters of words.
+NUMBER_EQUAL_PAIRS, WORD_PAIRS = 0.2, 0.8
+#: Letters that often follow each letter in English, German, Spanish or French words.
+FOLLOWERS = {
+    "a": "bcdgilmnprstuvy", "b": "aeiloruy", "c": "aehikloqtu", "d": "aeiorsu", "e": "acdeilmnprstuvx", "f": "aefiortu",
+    "g": "aehinoru", "h": "aeinort", "i": "acdeglmnorstv", "j": "aeou", "k": "eiot", "l": "adeilostuy", "m": "abeimop",
+    "n": "acdegiknost", "o": "dflmnoprstuvw", "p": "aehiloprt", "q": "u", "r": "adeimnostuy", "s": "acehiopstu",
+    "t": "aehiorstuy", "u": "ceilmnprst", "v": "aeio", "w": "aehio", "x": "ipt", "y": "os", "z": "eiou",
+}
 REPLACEMENT = "[SECRET]"
 #: Spans that are gathered at once.
 BLOCK = 256
@@ -99,7 +115,7 @@ def base_spans(text: Column) -> Column:
 
 def alphabet_size(value: Column) -> Column:
     return (
-        F.when(value.rlike("^([0-9a-f]+|[0-9A-F]+)$"), 16).when(value.rlike("^[A-Z2-7]+$"), 32)
+        F.when(value.rlike("^[0-9]+$"), 10).when(value.rlike("^([0-9a-f]+|[0-9A-F]+)$"), 16).when(value.rlike("^[A-Z2-7]+$"), 32)
         .when(value.rlike("^([0-9a-z]+|[0-9A-Z]+)$"), 36).otherwise(64)
     )
 
@@ -117,53 +133,102 @@ def serial_correlation(codes: Column) -> Column:
     return let(let(total(codes) / n, lambda mean: F.transform(codes, lambda x: x - mean)), correlation)
 
 
-def surprise(value: Column) -> Column:
-    """Minus the natural logarithm of the probability that written text looks so random."""
-    n, letters, size = F.length(value), F.split(value, "(?!^)"), alphabet_size(value)
+def in_order(characters: str) -> dict[str, str]:
+    """Each character with itself and the next one, as in repeats and in counting."""
+    return {c: c + after for c, after in zip(characters, characters[1:] + characters[0])}
+
+
+def share_of_pairs(value: Column, usual: dict[str, str]) -> Column:
+    """Share of the adjacent characters in which the second is usual after the first."""
+    followed = "|".join(f"{c}(?=[{after}])" for c, after in usual.items())
+    every = "".join(usual)
+    return F.regexp_count(value, F.lit(followed)) / F.greatest(F.regexp_count(value, F.lit(f"[{every}](?=[{every}])")), F.lit(1))
+
+
+def uniformity(value: Column, equal_pairs: float) -> Column:
+    n, size = F.length(value), alphabet_size(value)
 
-    def uniformity(squares: Column) -> Column:
+    def surprise_of(squares: Column) -> Column:
         chi_squared = size / n * squares - n
         pairs = F.greatest((n * (chi_squared + n) / size - n) / 2, F.lit(0.5))
-        expected = TEXT_EQUAL_PAIRS * n * (n - 1) / 2
+        expected = equal_pairs * n * (n - 1) / 2
         return F.when(pairs < expected, expected - pairs - pairs * F.log(expected / pairs)).otherwise(0.0)
 
-    def runs(rate: Column) -> Column:
-        bits = rate * F.log(rate / TEXT_CHANGES) + (1 - rate) * F.log((1 - rate) / (1 - TEXT_CHANGES))
-        return F.when(rate > TEXT_CHANGES, (n - 1) * bits).otherwise(0.0)
-
     squares = F.aggregate(
-        F.array_distinct(letters), F.lit(0.0), lambda total, c: total + F.pow(n - F.length(F.replace(value, c, F.lit(""))), F.lit(2))
+        F.array_distinct(F.split(value, "(?!^)")), F.lit(0.0), lambda total, c: total + F.pow(n - F.length(F.replace(value, c, F.lit(""))), F.lit(2))
     )
+    return let(squares, surprise_of)
+
+
+def information(rate: Column, usual: float) -> Column:
+    """What one trial tells, on average, if ``rate`` of them succeed and not the ``usual`` share."""
+    return rate * F.log(rate / usual) + (1 - rate) * F.log((1 - rate) / (1 - usual))
+
+
+def runs(value: Column) -> Column:
+    n = F.length(value)
     classes = F.regexp_replace(F.regexp_replace(F.regexp_replace(value, "[A-Z]+", "A"), "[a-z]+", "a"), "[0-9]+", "0")
     rate = F.least(F.lit(0.999), (F.length(classes) - 1) / (n - 1))
-    correlation = let(F.transform(letters, lambda c: F.ascii(c).cast("double")), serial_correlation)
-    z = (F.atanh(correlation) - math.atanh(TEXT_CORRELATION)) * F.sqrt(n - 3)
-    serial = F.log1p(F.exp(F.least(F.lit(500.0), -1.702 * z)))  # a logistic curve in place of the normal one
-    return let(let(squares, uniformity) + let(rate, runs) + serial, lambda total: total - F.log(1 + total + total * total / 2))
+    return let(rate, lambda rate: F.when(rate > TEXT_CHANGES, (n - 1) * information(rate, TEXT_CHANGES)).otherwise(0.0))
+
+
+def serial(value: Column) -> Column:
+    correlation = let(F.transform(F.split(value, "(?!^)"), lambda c: F.ascii(c).cast("double")), serial_correlation)
+    z = (F.atanh(correlation) - math.atanh(TEXT_CORRELATION)) * F.sqrt(F.length(value) - 3)
+    return F.log1p(F.exp(F.least(F.lit(500.0), -1.702 * z)))  # a logistic curve in place of the normal one
+
+
+def neighbours(value: Column) -> Column:
+    """Pairs that occur again, repeats and alphabets tell nothing new, so they do not count as trials."""
+    lower = F.lower(value)
+    trials = F.size(F.array_distinct(F.regexp_extract_all(lower, F.lit("(?=([a-z]{2}))"), F.lit(1))))
+    trials = trials * (1 - share_of_pairs(lower, in_order("abcdefghijklmnopqrstuvwxyz")))
+    share = F.greatest(F.lit(0.001), share_of_pairs(lower, FOLLOWERS))
+    return let(share, lambda share: F.when(share < WORD_PAIRS, trials * information(share, WORD_PAIRS)).otherwise(0.0))
+
+
+def surprise(value: Column) -> Column:
+    """Minus the natural logarithm of the probability that written text looks so random."""
+    bare = F.regexp_replace(value, "[+/_-]", "")
+    two = lambda total: total - F.log(1 + total)
+    three = lambda total: total - F.log(1 + total + total * total / 2)
+    number = lambda v: uniformity(v, NUMBER_EQUAL_PAIRS) * (1 - share_of_pairs(v, in_order("0123456789"))) + serial(v)
+    return (
+        F.when((kind_of(value) > 0) & (F.length(bare) < FEWEST), 0.0)
+        .when(kind_of(value) == 1, let(let(bare, runs) + neighbours(value), two))
+        .when(kind_of(value) == 2, let(let(bare, number), two))
+        .otherwise(let(uniformity(value, TEXT_EQUAL_PAIRS) + runs(value) + serial(value), three))
+    )
+
+
+def kind_of(value: Column) -> Column:
+    """0 for strings with letters and digits, 1 for those without digits, 2 for those without letters."""
+    return F.when(~value.rlike("[0-9]"), 1).when(~value.rlike("[A-Za-z]"), 2).otherwise(0)
 
 
-def band_of(length: Column) -> Column:
-    return sum((F.when(length >= start, 1).otherwise(0) for start in BANDS[1:]), F.lit(0))
+def band_of(value: Column) -> Column:
+    """Number of the string's kind and band of lengths."""
+    return sum((F.when(F.length(value) >= start, 1).otherwise(0) for start in BANDS[1:]), kind_of(value) * len(BANDS))
 
 
 def candidates(text: Column) -> Column:
-    """Long strings with letters and digits outside the known forms, with ``level`` and ``band``.
+    """Long strings with letters or digits outside the known forms, with ``level`` and ``band``.
 
     ``level`` is the surprise in tenths, rounded down, up to ``HIGHEST_LEVEL``.
     """
-    free = lambda s: s["value"].rlike("[0-9]") & s["value"].rlike("[A-Za-z]") & ~s["value"].rlike(KNOWN)
+    free = lambda s: s["value"].rlike("[A-Za-z0-9]") & ~s["value"].rlike(KNOWN)
     found = F.filter(spans_of(text, f"{ASSIGN}|{CANDIDATE}", "random"), free)
     return F.transform(
         found,
         lambda s: F.struct(
             s["start"].alias("start"), s["rank"].alias("rank"), s["end"].alias("end"), s["value"].alias("value"),
-            F.floor(F.least(surprise(s["value"]) * 10, F.lit(HIGHEST_LEVEL))).cast("int").alias("level"), band_of(F.length(s["value"])).alias("band"),
+            F.floor(F.least(surprise(s["value"]) * 10, F.lit(HIGHEST_LEVEL))).cast("int").alias("level"), band_of(s["value"]).alias("band"),
         ),
     )
 
 
 def thresholds(docs: DataFrame, share: float = FALSE_DISCOVERIES) -> list[int | None]:
-    """The least level that counts as random, for each band of lengths, over all documents.
+    """The least level that counts as random, for each kind and band of lengths, over all documents.
 
     The driver gets counts by band and level only.
     """
@@ -171,7 +236,7 @@ def thresholds(docs: DataFrame, share: float = FALSE_DISCOVERIES) -> list[int |
     found = docs.where(text.rlike(CANDIDATE)).select(F.explode(candidates(text)).alias("c"))
     counts = found.groupBy("c.band", "c.level").count().collect()
     result: list[int | None] = []
-    for band in range(len(BANDS)):
+    for band in range(3 * len(BANDS)):
         levels = sorted(((r["level"], r["count"]) for r in counts if r["band"] == band), reverse=True)
         total, above, least = sum(n for _, n in levels), 0, None
         for level, n in levels:

@@ -54,6 +54,19 @@ def test_secrets_are_found_and_redacted(spark, docs, no_docs):
     assert secrets.find_secrets(no_docs).count() == 0
 
 
+def test_random_strings_need_no_digits_or_letters(spark):
+    """Invented keys of letters only and of digits only, among ordinary long strings."""
+    letters, digits = random_string(2, "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz", 24), random_string(2, "0123456789", 22)
+    plain = [
+        "Donaudampfschifffahrtsgesellschaft", "a/path/to/some/ordinary/folder", "AbstractSingletonProxyFactoryBean",
+        "abcdefghijklmnopqrstuvwxyz", "12345678901234567890", "x" * 30, "-" * 30,
+    ]
+    rows = spark.createDataFrame([(1, f"keys {letters} and {digits}."), *((2, text) for text in plain)], "doc_id long, text string")
+    found = secrets.find_secrets(rows).select("doc_id", "text", secrets.redact(F.col("text"), F.col("secret_spans")).alias("t")).collect()
+    assert {r["t"] for r in found if r["doc_id"] == 1} == {"keys [SECRET] and [SECRET]."}
+    assert all(r["t"] == r["text"] for r in found if r["doc_id"] == 2)
+
+
 def test_secrets_in_long_texts(spark):
     """A list of many digests, and one long random string; both are made up for the test."""
     made_up = random.Random(1)
