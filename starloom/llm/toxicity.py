@@ -74,7 +74,6 @@ CLAUSE = re.compile(r"[^.!?;:\n]+")
 #: Lengths of word beginnings that may become arcs; whole words may too.
 STEM_LETTERS = range(4, 9)
 WORD_END = "$"
-MOST_ARCS = 2_000
 #: Share of toxic documents among those with an arc, and the arc's information in nats:
 #: enough that chance gives none of a million candidates.
 PRECISION, INFORMATION = 0.85, 16.0
@@ -127,8 +126,8 @@ def choose_arcs(marked: list[tuple[int, set[str]]], toxic: int, clean: int) -> d
 def learn_arcs(sample: DataFrame) -> tuple[dict[str, float], float]:
     """Arcs of the insult transducer, and the logarithm of the odds that a document is toxic.
 
-    Spark counts all candidates; the driver gets ``MOST_ARCS`` of them at most, and which
-    documents of the bounded sample have these.
+    Spark counts all candidates. Of those in the same documents of the bounded sample, the
+    driver gets the longest only, which is the one that it would choose.
     """
     sample = stored(sample.withColumn("row", F.monotonically_increasing_id()), "labelled")
     sizes = {r["label"]: r["count"] for r in sample.groupBy("label").count().collect()}
@@ -144,11 +143,13 @@ def learn_arcs(sample: DataFrame) -> tuple[dict[str, float], float]:
     # A pure arc needs this many documents to be informative enough.
     least = INFORMATION / math.log((toxic + clean) / toxic)
     arcs = arcs.where((F.col("toxic") >= PRECISION * F.col("all")) & (F.col("toxic") >= least))
-    arcs = stored(arcs.orderBy(F.desc("toxic"), "arc").limit(MOST_ARCS).select(F.col("arc").alias("known")), "arcs")
-    marked = (
+    arcs = stored(arcs.select(F.col("arc").alias("known")), "arcs")
+    found = (
         words.select("row", "label", F.explode(arcs_of(F.col("word"))).alias("arc"))
-        .join(arcs, F.col("arc") == F.col("known")).groupBy("row", "label").agg(F.collect_set("arc").alias("arcs"))
+        .join(arcs, F.col("arc") == F.col("known")).groupBy("arc").agg(F.sort_array(F.collect_set(F.struct("row", "label"))).alias("rows"))
     )
+    longest = found.groupBy("rows").agg(F.max(F.struct(F.length("arc").alias("length"), "arc"))["arc"].alias("arc"))
+    marked = longest.select("arc", F.inline("rows")).groupBy("row", "label").agg(F.collect_set("arc").alias("arcs"))
     return choose_arcs([(r["label"], set(r["arcs"])) for r in marked.collect()], toxic, clean), math.log(toxic / clean)
 
 

@@ -117,6 +117,14 @@ def test_a_threat_needs_its_target(text, toxic):
     assert score(text) > 0.9 if toxic else score(text) < 0.5
 
 
+def test_rare_insults_are_learned_besides_many_common_ones(spark):
+    """Invented words: 500 in each of 100 toxic texts, and one in 30 others."""
+    common = " ".join(random_string(i, "abcdefghijklmnopqrstuvwxyz", 9) for i in range(500))
+    rows = [(common, 1)] * 100 + [("you zorgling", 1)] * 30 + [("you there", 0)] * 130
+    arcs, _ = toxicity.learn_arcs(spark.createDataFrame(rows, "text string, label int"))
+    assert len(arcs) == 2 and "zorgling$" in arcs
+
+
 @pytest.mark.parametrize(("model", "label", "least"), [("toxic", "toxic", 0.75), ("quality", "quality", 0.95)])
 def test_held_out_accuracy(spark, sf_small, docs, no_docs, model, label, least):
     table, labels = read_table(spark, sf_small, "documents"), read_table(spark, sf_small, "labels")
