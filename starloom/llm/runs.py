@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm import byte_bpe, exact_dedup, packing, quality, secrets, simhash, substring_dedup, toxicity
+from starloom.llm import byte_bpe, exact_dedup, filter_audit, licenses, packing, quality, secrets, simhash, substring_dedup, toxicity
 from starloom.llm.labelled import held_out
 from starloom.session import read_table
 
@@ -77,3 +77,24 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without passages of 35 words that occur elsewhere."""
     kept = substring_dedup.remove_repeats(read_table(spark, folder, "documents"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of five filters removes from each language, in every order of the filters."""
+    return filter_audit.audit(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
+
+def license_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """The licenses that each document names or whose notice it holds."""
+    found = licenses.find_licenses(read_table(spark, folder, "documents").select("doc_id", "text"))
+    listed = lambda labels: F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size("starts").cast("long").alias("n_base"),
+        F.array_min("starts").cast("long").alias("first_word"),
+        F.array_max("starts").cast("long").alias("last_word"),
+        listed(F.col("phrases")).alias("base_labels"),
+        listed(F.concat("phrases", "notices")).alias("labels"),
+        "score",
+    )
