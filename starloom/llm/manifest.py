@@ -105,7 +105,9 @@ def build(leaves: DataFrame) -> list[DataFrame]:
         done = HEIGHT * len(tiers)
         carried = [c for c in leaves.columns if c not in ("tree", "size", "place")]
         leaf = F.struct((F.col("place") % BLOCK).cast("int").alias("at"), *carried)
-        blocks = leaves.groupBy("tree", "size", F.floor(F.col("place") / BLOCK).alias("block")).agg(F.collect_list(leaf).alias("leaves"))
+        # Dealt out by block, whatever came before, because one tree may have most of the rows.
+        dealt = leaves.withColumn("block", F.floor(F.col("place") / BLOCK)).repartition("tree", "block")
+        blocks = dealt.groupBy("tree", "size", "block").agg(F.collect_list(leaf).alias("leaves"))
         blocks = blocks.withColumn("leaves", F.array_sort("leaves", lambda a, b: a["at"] - b["at"]))
         height = F.least(F.lit(HEIGHT), depth_of(F.col("size")) - done)
         is_top = depth_of(F.col("size")) <= done + HEIGHT
@@ -151,7 +153,7 @@ def prove(rows: DataFrame, digest: str = "leaf", group: str = "source", order: s
         "tree", "size", F.col(f"row.{order}").alias("key"), F.col(f"row.{digest}").alias("digest"), "row"
     )
     numbered = sequence_key(numbered, ["tree", "key", "digest"], start=0, name="rank")
-    first = numbered.groupBy("tree").agg(F.min("rank").alias("first"))
+    first = stored(numbered.groupBy("tree").agg(F.min("rank").alias("first")), "first-ranks")
     tiers = build(numbered.join(first, "tree").select("tree", "size", (F.col("rank") - F.col("first")).alias("place"), "digest", "row"))
 
     subroots = roots(tiers)
