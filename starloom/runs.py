@@ -37,6 +37,7 @@ from starloom.operators.sinks import (
 from starloom.plans import jobs, music, reviews
 from starloom.schemas import LOG_COLUMNS, LOG_ORDER, STAGING_EVENTS_SCHEMA, TableSpec
 from starloom.session import read_table, use_utc, work_dir
+from starloom.sources import recovery
 
 
 def _log(spark: SparkSession, root: str) -> DataFrame:
@@ -336,6 +337,12 @@ def stage_interval(spark, root):
 # ---------------------------------------------------------------- jobs
 
 
+def recover_log_records(spark, root):
+    """Records of the raw JSON logs that were written over several lines, with their places."""
+    lines = read_table(spark, root, "log_lines").where(F.col("file_name").endswith(".json"))
+    return recovery.recover_records(spark, lines, work_dir(spark, "recover_log_records"))
+
+
 def build_star_staged(spark, root):
     ns, loc = _namespace(spark, "build_star_staged")
     return jobs.build_star_staged(spark, _log(spark, root), _catalog(spark, root), ns, loc)

@@ -69,10 +69,14 @@ def not_blank(line: Column) -> Column:
     return ~line.rlike(r"^\s*$")
 
 
+def is_record(line: Column) -> Column:
+    """Whether a line is exactly one complete JSON object."""
+    return _is_one_object(_one_object(line, T.StructType([T.StructField("_", T.StringType())])))
+
+
 def flag_records(lines: DataFrame) -> DataFrame:
     """Lines that are not blank, with ``is_record``: whether one is a complete JSON object."""
-    probe = T.StructType([T.StructField("_", T.StringType())])
-    return lines.where(not_blank(F.col("line"))).withColumn("is_record", _is_one_object(_one_object(F.col("line"), probe)))
+    return lines.where(not_blank(F.col("line"))).withColumn("is_record", is_record(F.col("line")))
 
 
 def good_lines(lines: DataFrame) -> DataFrame:
