@@ -99,11 +99,11 @@ def upsert_rows(
     return last_per_key(b, key, ["_src"] + order + payload, columns)
 
 
-def new_rows(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Batch rows not already stored, comparing whole rows with null-safe equality."""
+def new_rows(stored: DataFrame | None, batch: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Batch rows not already stored, comparing all columns (or ``columns``); nulls are equal."""
     if stored is None:
         return batch
-    cols = batch.columns
+    cols = columns or batch.columns
     s = stored.select(*cols).distinct()
     cond = reduce(lambda a, b: a & b, [batch[c].eqNullSafe(s[c]) for c in cols])
     return batch.join(s, cond, "left_anti")

@@ -173,8 +173,9 @@ def time_from_fact(fact: DataFrame, literal: bool = False) -> DataFrame:
 # ---------------------------------------------------------------- facts
 
 
-def _fact_columns(df: DataFrame, start_time, user_id) -> DataFrame:
+def _fact_columns(df: DataFrame, start_time, user_id, keep: tuple[str, ...] = ()) -> DataFrame:
     return df.select(
+        *keep,
         "songplay_id",
         start_time.alias("start_time"),
         user_id.alias("user_id"),
@@ -232,11 +233,14 @@ def user_id_as_int(col):
     return F.when(c.rlike(r"^[0-9]+$"), c.try_cast("int"))
 
 
-def songplays_rounded(log: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Interval preset: left match on rounded duration, every match kept, MD5 ids."""
+def songplays_rounded(log: DataFrame, catalog: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Interval preset: left match on rounded duration, every match kept, MD5 ids.
+
+    ``keep`` names columns of the log that the fact rows have in front.
+    """
     matched = match_rounded(plays(log), catalog)
     keyed = matched.withColumn("songplay_id", play_hash_key("sessionId", "ts"))
-    return _fact_columns(keyed, from_epoch_millis_truncated("ts"), user_id_as_int("userId"))
+    return _fact_columns(keyed, from_epoch_millis_truncated("ts"), user_id_as_int("userId"), keep)
 
 
 # ---------------------------------------------------------------- queries

@@ -34,7 +34,7 @@ from starloom.operators.sinks import (
     stage_parquet,
     write_partitioned,
 )
-from starloom.plans import jobs, music, reviews
+from starloom.plans import backfill, jobs, music, reviews
 from starloom.schemas import LOG_COLUMNS, LOG_ORDER, STAGING_EVENTS_SCHEMA, TableSpec
 from starloom.session import read_table, use_utc, work_dir
 from starloom.sources import recovery
@@ -378,6 +378,12 @@ def build_star_interval(spark, root):
     return _interval_tables(spark, root, ns, loc)
 
 
+def backfill_intervals(spark, root):
+    """The ledger after loading every day that has a log file into an empty interval star."""
+    ns, loc = _namespace(spark, "backfill_intervals")
+    return backfill.backfill_intervals(spark, _log(spark, root), _catalog(spark, root), ns, loc)
+
+
 def run_checks(spark, root):
     """Every quality check against the interval star and the review star."""
     ns, loc = _namespace(spark, "run_checks")

@@ -49,6 +49,7 @@ CASES = {
     "load_fact_append": runs.load_fact_append,
     "load_dimension": runs.load_dimension,
     "stage_interval": runs.stage_interval,
+    "backfill_intervals": runs.backfill_intervals,
     "check_min_rows": runs.check_min_rows,
     "clean_reviews": runs.clean_reviews,
     "clean_reviews_literal": runs.clean_reviews_literal,
