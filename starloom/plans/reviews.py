@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starloom.functions.keys import attribute_hash_key, composite_hash_key
 from starloom.functions.text import (
@@ -70,6 +71,11 @@ def clean_reviews(raw: DataFrame, literal: bool = False) -> DataFrame:
     )
 
 
+CURRENT_REVIEW_SCHEMA = T.StructType([
+    T.StructField("review_id", T.StringType()), T.StructField("asin", T.StringType()), T.StructField("user_id", T.StringType()),
+    T.StructField("overall", T.DoubleType()), T.StructField("review_text", T.StringType()), T.StructField("summary", T.StringType()),
+    T.StructField("review_ts", T.TimestampType()), T.StructField("votes", T.IntegerType()),
+])
 #: Which review of a key is the current one: the greatest in this order, nulls lowest.
 REVIEW_RECENCY = ["review_ts", "overall", "votes", "summary", "review_text", "asin", "user_id"]
 

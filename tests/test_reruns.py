@@ -7,9 +7,11 @@ import os
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starloom.functions.text import number_text
 from starloom.operators.merge import new_keys
+from starloom.operators.parts import merge_parts, read_parts
 from starloom.plans import reviews
 from starloom.sources.json import parse_json_lines, stage_json_by_paths
 from starloom.sources.parquet import scan_parquet_merged
@@ -128,6 +130,42 @@ def test_the_latest_review_counts_in_any_order_of_arrival(spark, tmp_path, files
         incremental.merge_reviews(spark, str(tmp_path / "in"), str(tmp_path / "reviews"), str(tmp_path / "checkpoint"), files)
         kept = incremental.read_reviews(spark, str(tmp_path / "reviews")).collect()
         assert sorted((r["asin"], r["overall"], r["votes"]) for r in kept) == [("p", 3.0, 1000), ("q", 3.0, 1000)]
+        assert spark.read.parquet(str(tmp_path / "reviews")).count() == 2
+
+
+def test_a_merge_rewrites_only_the_parts_it_touches(spark, tmp_path):
+    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.IntegerType())])
+    rows = lambda values: spark.createDataFrame(list(values.items()), schema)
+    greatest = lambda stored, new: stored.unionByName(new).groupBy("k").agg(F.max("v").alias("v"))
+    table = str(tmp_path / "table")
+    merge = lambda values, batch_id: merge_parts(table, rows(values), batch_id, "k", schema, greatest)
+    files = lambda: set((tmp_path / "table").glob("part=*/*.parquet"))
+    content = lambda: {r["k"]: r["v"] for r in read_parts(spark, table, schema).collect()}
+    assert read_parts(spark, table, schema).count() == 0
+    first = {f"k{i}": i for i in range(100)}
+    merge(first, 0)
+    before = files()
+    merge({"k7": 1000, "k8": 0}, 1)
+    assert content() == first | {"k7": 1000}
+    assert 0 < len(before - files()) <= 2
+    merge({}, 2)
+    merge({"k7": 1000, "k8": 0}, 1)
+    assert content() == first | {"k7": 1000}
+
+
+def test_a_merge_that_broke_off_is_finished_by_its_replay(spark, tmp_path):
+    """The rows of batch 1 were prepared, and one folder of the table was lost before they replaced it."""
+    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.IntegerType())])
+    greatest = lambda stored, new: stored.unionByName(new).groupBy("k").agg(F.max("v").alias("v"))
+    table = str(tmp_path / "table")
+    batch = lambda *rows: spark.createDataFrame(rows, schema)
+    merge_parts(table, batch(("a", 1), ("b", 2)), 0, "k", schema, greatest, parts=1)
+    prepared = batch(("a", 1), ("b", 3)).select("*", F.lit(1).alias("batch_id"), F.lit(0).alias("part"))
+    prepared.write.mode("overwrite").partitionBy("batch_id", "part").parquet(f"{table}_pending")
+    for file in (tmp_path / "table" / "part=0").iterdir():
+        file.unlink()
+    merge_parts(table, batch(("b", 3)), 1, "k", schema, greatest, parts=1)
+    assert sorted((r["k"], r["v"]) for r in read_parts(spark, table, schema).collect()) == [("a", 1), ("b", 3)]
 
 
 def test_partition_text_keeps_its_form(spark, tmp_path):
