@@ -15,6 +15,8 @@ interval       title, artist, rounded dur  kept, null    MD5        second
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -99,29 +101,46 @@ def users_distinct(log: DataFrame, trimmed: bool = False) -> DataFrame:
 
 
 DAY_MILLIS = 86_400_000
+STATE_COLUMNS = ["first_name", "last_name", "gender", "level"]
 
 
-def users_history(log: DataFrame) -> DataFrame:
-    """From when to when each user had a given name, gender and level.
+def day_of(ts: Column) -> Column:
+    return F.floor(ts / DAY_MILLIS)
 
-    Of a user's plays at one time the last in log order counts. ``valid_to`` is null for
-    the current row. Rows without a change are dropped within each user's days first, so
-    that the window over a user's whole history sees few rows, however often they play.
+
+def states_by_time(log: DataFrame) -> DataFrame:
+    """``user_id``, ``ts`` and the ``last`` of the user's plays at that time, in log order."""
+    last = F.max(F.struct("sessionId", "itemInSession", *STATE_COLUMNS)).alias("last")
+    return user_rows(log).where(F.col("ts").isNotNull()).groupBy("user_id", "ts").agg(last)
+
+
+def state_of(play: str) -> Column:
+    return F.struct(*[f"{play}.{c}" for c in STATE_COLUMNS]).alias("state")
+
+
+def periods(rows: DataFrame) -> DataFrame:
+    """From when to when each user had a state; ``rows`` have ``user_id``, ``ts`` and ``state``.
+
+    Rows without a change are dropped within each user's days first, so that the window
+    over a user's whole history sees few rows, however often they play.
     """
-    state = ["first_name", "last_name", "gender", "level"]
-    known = user_rows(log).where(F.col("ts").isNotNull())
-    last = F.max(F.struct("sessionId", "itemInSession", *state)).alias("last")
-    rows = known.groupBy("user_id", "ts").agg(last).select("user_id", "ts", F.struct(*[f"last.{c}" for c in state]).alias("state"))
-    day = F.floor(F.col("ts") / DAY_MILLIS)
-    for window in (Window.partitionBy("user_id", day).orderBy("ts"), Window.partitionBy("user_id").orderBy("ts")):
+    for window in (Window.partitionBy("user_id", day_of(F.col("ts"))).orderBy("ts"), Window.partitionBy("user_id").orderBy("ts")):
         rows = rows.withColumn("before", F.lag("state").over(window)).where(~F.col("state").eqNullSafe(F.col("before"))).drop("before")
     until = F.lead("ts").over(Window.partitionBy("user_id").orderBy("ts"))
-    rows = rows.withColumn("until", until)
-    return rows.select(
+    return rows.withColumn("until", until).select(
         "user_id", from_epoch_millis("ts").alias("valid_from"), from_epoch_millis("until").alias("valid_to"), "state.*"
     )
 
 
+def users_history(log: DataFrame) -> DataFrame:
+    """From when to when each user had a given name, gender and level.
+
+    Of a user's plays at one time the last in log order counts. ``valid_to`` is null for
+    the current row.
+    """
+    return periods(states_by_time(log).select("user_id", "ts", state_of("last")))
+
+
 # ---------------------------------------------------------------- time
 
 
@@ -188,10 +207,13 @@ def _fact_columns(df: DataFrame, start_time, user_id, keep: tuple[str, ...] = ()
     )
 
 
-def songplays_exact(log: DataFrame, catalog: DataFrame, after: int | None = None) -> DataFrame:
-    """Upsert preset: one row per play, dense ids from 1 (or after the stored maximum)."""
+def songplays_exact(log: DataFrame, catalog: DataFrame, after: int | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Upsert preset: one row per play, dense ids from 1 (or after the stored maximum).
+
+    ``keep`` names columns of the log that the fact rows have in front.
+    """
     numbered = sequence_key(plays(log), LOG_ORDER, start=1, after=after)
-    return _fact_columns(match_first(numbered, catalog), from_epoch_millis("ts"), F.col("userId"))
+    return _fact_columns(match_first(numbered, catalog), from_epoch_millis("ts"), F.col("userId"), keep)
 
 
 def matched_plays(log: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -243,6 +265,38 @@ def songplays_rounded(log: DataFrame, catalog: DataFrame, keep: tuple[str, ...]
     return _fact_columns(keyed, from_epoch_millis_truncated("ts"), user_id_as_int("userId"), keep)
 
 
+def last_known_states(log: DataFrame) -> DataFrame:
+    """What was known of a user before each ``ts`` of theirs, each column on its own.
+
+    Values are carried forward within a user's days. Between days only the last value of
+    each day is carried, so a user with very many rows is split by day.
+    """
+    columns = dict(zip(("firstName", "lastName", "gender", "level"), STATE_COLUMNS, strict=True))
+    known = with_known_user(log).where(F.col("ts").isNotNull())
+    known = known.groupBy(F.col("userId").alias("user_id"), day_of(F.col("ts")).alias("day"), "ts").agg(*[F.max(c).alias(n) for c, n in columns.items()])
+    earlier = lambda c, over: F.last(c, ignorenulls=True).over(over.rowsBetween(Window.unboundedPreceding, -1))
+    by_day = known.groupBy("user_id", "day").agg(*[F.max_by(c, F.when(F.col(c).isNotNull(), F.col("ts"))).alias(c) for c in STATE_COLUMNS])
+    days = Window.partitionBy("user_id").orderBy("day")
+    by_day = by_day.select("user_id", "day", *[earlier(c, days).alias(f"{c}_before") for c in STATE_COLUMNS])
+    within = Window.partitionBy("user_id", "day").orderBy("ts")
+    known = known.select("user_id", "day", "ts", *[earlier(c, within).alias(c) for c in STATE_COLUMNS])
+    return known.join(by_day, ["user_id", "day"]).select("user_id", "ts", *[F.coalesce(c, f"{c}_before").alias(c) for c in STATE_COLUMNS])
+
+
+def plays_with_user_state(log: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Every play of the upsert preset with its user's last known names, gender and level.
+
+    A play's own values stay. Only plays that lack one are joined with what was known.
+    """
+    fact = songplays_exact(log, catalog, keep=("ts", "firstName", "lastName", "gender"))
+    fact = fact.withColumnsRenamed({"firstName": "first_name", "lastName": "last_name"})
+    columns = ["songplay_id", "start_time", "user_id", "song_id", "artist_id"]
+    lacks_one = reduce(Column.__or__, [F.isnull(c) for c in STATE_COLUMNS])
+    gaps = fact.where(lacks_one).alias("play").join(last_known_states(log).alias("known"), ["user_id", "ts"], "left")
+    filled = gaps.select(*columns, *[F.coalesce(f"play.{c}", f"known.{c}").alias(c) for c in STATE_COLUMNS])
+    return fact.where(~lacks_one).select(*columns, *STATE_COLUMNS).unionByName(filled)
+
+
 # ---------------------------------------------------------------- queries
 
 

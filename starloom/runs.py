@@ -216,6 +216,10 @@ def songplays_exact(spark, root):
     return music.songplays_exact(_log(spark, root), _catalog(spark, root))
 
 
+def plays_with_user_state(spark, root):
+    return music.plays_with_user_state(_log(spark, root), _catalog(spark, root))
+
+
 def songplays_by_artist(spark, root):
     return music.songplays_by_artist(_log(spark, root), _catalog(spark, root))
 

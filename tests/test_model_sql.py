@@ -14,6 +14,7 @@ CASES = {
     "match_first": runs.match_first,
     "songplays_exact": runs.songplays_exact,
     "sequence_key": runs.sequence_key_run,
+    "plays_with_user_state": runs.plays_with_user_state,
     "songplays_by_artist": runs.songplays_by_artist,
     "songplays_rounded": runs.songplays_rounded,
     "match_rounded": runs.match_rounded,
