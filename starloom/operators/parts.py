@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starloom.operators.sinks import write_partitioned
+from starloom.session import folder_names
 from starloom.sources.json import path_exists
 
 #: Parts of a table. More of them make small merges cheaper, and large ones slower.
@@ -46,25 +46,33 @@ def merge_parts(
     schema: T.StructType,
     merge: Callable[[DataFrame, DataFrame], DataFrame],
     parts: int = PARTS,
+    before_replacing: Callable[[DataFrame, DataFrame], None] | None = None,
 ) -> None:
     """Replace the stored rows of the parts that ``batch`` touches by ``merge(stored, batch)``.
 
     ``merge`` gets all stored rows of these parts, and returns at least one row for each key
     that it gets. Repeating the last batch, whole or broken off, changes nothing if merging
     its rows twice is the same as merging them once.
+
+    ``before_replacing`` gets the stored and the new rows of the parts while both exist. It
+    may be called again for a batch that is repeated, and then finds no difference if the
+    replacement was complete.
     """
     spark = batch.sparkSession
     pending = f"{table}_pending"
     columns = schema.fieldNames()
-    ready = path_exists(spark, f"{pending}/_SUCCESS") and path_exists(spark, f"{pending}/batch_id={batch_id}")
-    if not ready:
+    if path_exists(spark, f"{pending}/_SUCCESS") and path_exists(spark, f"{pending}/batch_id={batch_id}"):
+        touched = [int(name.removeprefix("part=")) for name in folder_names(spark, f"{pending}/batch_id={batch_id}")]
+    else:
         touched = [r["part"] for r in batch.select(part_of(key, parts).alias("part")).distinct().collect()]
         if not touched:
             return
         stored = read_parts(spark, table, schema).where(F.col("part").isin(touched)).drop("part")
         merged = merge(stored, batch).select(*columns, F.lit(batch_id).alias("batch_id"), part_of(key, parts).alias("part"))
-        write_partitioned(merged, pending, ["batch_id", "part"])
+        merged.repartition("part").write.mode("overwrite").partitionBy("batch_id", "part").parquet(pending)
     merged = spark.read.schema(_with_part(schema)).parquet(f"{pending}/batch_id={batch_id}")
+    if before_replacing:
+        before_replacing(read_parts(spark, table, schema).where(F.col("part").isin(touched)).drop("part"), merged.drop("part"))
     # Only the folders of the parts in ``merged`` are replaced.
     merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("part").parquet(table)
     spark.createDataFrame([], schema).write.mode("overwrite").parquet(pending)
