@@ -19,21 +19,26 @@ from starloom.llm.stored import stored
 from starloom.session import read_table
 
 
+def as_rows(docs: DataFrame, *columns: str) -> DataFrame:
+    """All columns of ``docs`` as ``row``, so that their names cannot clash, and ``columns``."""
+    return docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), *columns)
+
+
 def only(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose ``doc_id`` is in ``ids``, once for each id.
 
     Ids that ``ids`` lists more than once are the few whose rows need a comparison.
     """
-    ids = ids.groupBy(F.col("doc_id").alias("kept_id")).agg((F.count("*") > 1).alias("again"))
-    kept = docs.join(ids, F.col("doc_id").eqNullSafe(F.col("kept_id")))
+    ids = ids.groupBy("doc_id").agg((F.count("*") > 1).alias("again"))
+    kept = as_rows(docs).join(ids, F.col("row.doc_id").eqNullSafe(F.col("doc_id")))
     once, again = kept.where("not again"), kept.where("again").dropDuplicates(["doc_id"])
-    return once.unionByName(again).select(*docs.columns)
+    return once.unionByName(again).select("row.*")
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
     field = quality.fit(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
-    return quality.with_score(docs, field).where("quality_score >= 0.5").select(*docs.columns)
+    return quality.with_score(as_rows(docs, "text"), field).where("quality_score >= 0.5").select("row.*")
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,12 +54,12 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace secrets in the texts; every document stays."""
-    found = secrets.find_secrets(docs)
-    text = secrets.redact(F.col("text"), F.col("secret_spans"))
-    changed = found.withColumn("text", text)
+    found = secrets.find_secrets(as_rows(docs, "text"))
+    found = found.select("row", secrets.redact(F.col("text"), F.col("secret_spans")).alias("text"))
+    changed = {"text": F.col("text")}
     if "n_chars" in docs.columns:
-        changed = changed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return changed.select(*docs.columns)
+        changed["n_chars"] = F.length("text").cast(docs.schema["n_chars"].dataType)
+    return found.select(*[changed.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns])
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

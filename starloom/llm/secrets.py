@@ -10,9 +10,11 @@ tests. Each test gives the probability of a result at least as extreme for writt
 * serial correlation: how much a character tells about the next one;
 * neighbours: how many pairs of adjacent letters are usual in words.
 
-Strings with letters and digits take the first three tests, strings without digits take
-runs and neighbours, and strings without letters take uniformity and serial correlation.
-Fisher's method combines them. Thresholds then control the share of false discoveries
+Strings with letters and digits take all of them, strings without digits take runs and
+neighbours, and strings without letters take uniformity and serial correlation. Fisher's
+method combines them. Separators are left out, except that as many of them as between
+words speak for text: links with dates and titles are no secrets. Numbers in groups, such
+as dates and ISBNs, are not tested. Thresholds then control the share of false discoveries
 over the whole table, by the Benjamini-Hochberg rule within each of these kinds and each
 band of lengths. So the many long words of a corpus do not hide its random keys.
 
@@ -37,6 +39,9 @@ ASSIGN_VALUE = 6
 ACCESS = r"AKIA[A-Z0-9]{16,}"
 HEX = r"[0-9a-f]{24,}"
 CANDIDATE = r"[A-Za-z0-9+/_-]{20,}"
+SEPARATOR = "[+/_-]"
+#: Like candidates, but within one part of a path.
+UNBROKEN = r"[A-Za-z0-9+_-]{20,}"
 #: Strings that hold, or name, a secret of a known form.
 KNOWN = f"{ASSIGN}|{ACCESS}|{HEX}|{NAME}$"
 #: Letters, or digits, that a string of only these and separators needs for the tests.
@@ -51,6 +56,8 @@ TEXT_EQUAL_PAIRS, TEXT_CHANGES, TEXT_CORRELATION = 0.065, 0.15, 0.5
 #: The same for written numbers, whose digits repeat more, and the least share of usual
 #: pairs among the adjacent letters of words.
 NUMBER_EQUAL_PAIRS, WORD_PAIRS = 0.2, 0.8
+#: Share of separators in words joined by them, and in random characters of base 64.
+TEXT_BREAKS, RANDOM_BREAKS = 1 / 6, 3 / 64
 #: Letters that often follow each letter in English, German, Spanish or French words.
 FOLLOWERS = {
     "a": "bcdgilmnprstuvy", "b": "aeiloruy", "c": "aehikloqtu", "d": "aeiorsu", "e": "acdeilmnprstuvx", "f": "aefiortu",
@@ -187,17 +194,25 @@ def neighbours(value: Column) -> Column:
     return let(share, lambda share: F.when(share < WORD_PAIRS, trials * information(share, WORD_PAIRS)).otherwise(0.0))
 
 
+def word_breaks(value: Column) -> Column:
+    """How much more likely written text has as many separators as this than a random string, as a logarithm."""
+    breaks = F.length(value) - F.length(F.regexp_replace(value, SEPARATOR, ""))
+    others = F.length(value) - breaks
+    return breaks * math.log(TEXT_BREAKS / RANDOM_BREAKS) + others * math.log((1 - TEXT_BREAKS) / (1 - RANDOM_BREAKS))
+
+
 def surprise(value: Column) -> Column:
     """Minus the natural logarithm of the probability that written text looks so random."""
-    bare = F.regexp_replace(value, "[+/_-]", "")
+    bare = F.regexp_replace(value, SEPARATOR, "")
     two = lambda total: total - F.log(1 + total)
-    three = lambda total: total - F.log(1 + total + total * total / 2)
+    four = lambda total: total - F.log(1 + total + total * total / 2 + total * total * total / 6)
+    mixed = lambda v: uniformity(v, TEXT_EQUAL_PAIRS) + runs(v) + serial(v)
     number = lambda v: uniformity(v, NUMBER_EQUAL_PAIRS) * (1 - share_of_pairs(v, in_order("0123456789"))) + serial(v)
     return (
-        F.when((kind_of(value) > 0) & (F.length(bare) < FEWEST), 0.0)
+        F.when((F.length(bare) < FEWEST) | ((kind_of(value) == 2) & value.rlike(SEPARATOR)), 0.0)
         .when(kind_of(value) == 1, let(let(bare, runs) + neighbours(value), two))
         .when(kind_of(value) == 2, let(let(bare, number), two))
-        .otherwise(let(uniformity(value, TEXT_EQUAL_PAIRS) + runs(value) + serial(value), three))
+        .otherwise(F.greatest(F.lit(0.0), let(let(bare, mixed) + neighbours(value), four) - F.greatest(F.lit(0.0), word_breaks(value))))
     )
 
 
@@ -227,6 +242,17 @@ def candidates(text: Column) -> Column:
     )
 
 
+def extended(text: Column) -> Column:
+    """Strings that hold an access key or hexadecimal digits and go on before or after them.
+
+    The known form is only a part of such a secret, so the whole string is one.
+    """
+    part = f"{ACCESS}|{HEX}"
+    holding = F.when(text.rlike(part), text).otherwise(F.lit(""))
+    whole = f"^({part}|{ASSIGN})$"
+    return F.filter(spans_of(holding, f"{ASSIGN}|{UNBROKEN}", "random"), lambda s: s["value"].rlike(part) & ~s["value"].rlike(whole))
+
+
 def thresholds(docs: DataFrame, share: float = FALSE_DISCOVERIES) -> list[int | None]:
     """The least level that counts as random, for each kind and band of lengths, over all documents.
 
@@ -256,13 +282,12 @@ def find_secrets(docs: DataFrame, share: float = FALSE_DISCOVERIES) -> DataFrame
     least = thresholds(docs, share)
     text = F.coalesce("text", F.lit(""))
     docs = docs.withColumn("base_spans", base_spans(text))
-    if not any(level is not None for level in least):
-        return docs.withColumn("secret_spans", F.col("base_spans"))
-    cut = F.array(*[F.lit(level).cast("int") for level in least])
-    chosen = F.filter(candidates(text), lambda c: F.coalesce(c["level"] >= F.get(cut, c["band"]), F.lit(False)))
-    plain = F.transform(chosen, lambda c: F.struct(*[c[f].alias(f) for f in ("start", "rank", "end", "value")]))
-    more = F.when(text.rlike(CANDIDATE), F.array_sort(F.concat("base_spans", plain))).otherwise(F.col("base_spans"))
-    return docs.withColumn("secret_spans", more)
+    more = [extended(text)]
+    if any(level is not None for level in least):
+        cut = F.array(*[F.lit(level).cast("int") for level in least])
+        chosen = F.filter(candidates(text), lambda c: F.coalesce(c["level"] >= F.get(cut, c["band"]), F.lit(False)))
+        more.append(F.transform(chosen, lambda c: F.struct(*[c[f].alias(f) for f in ("start", "rank", "end", "value")])))
+    return docs.withColumn("secret_spans", F.when(text.rlike(CANDIDATE), F.array_sort(F.concat("base_spans", *more))).otherwise(F.col("base_spans")))
 
 
 def listed(spans: Column) -> Column:
