@@ -96,6 +96,10 @@ def encode_text(text: str | None, vocabulary: bytes) -> bytes:
     return b"".join(np.array(part, dtype="<u4").tobytes() for part in ids)
 
 
+def decode_ids(packed: bytes | None, vocabulary: bytes) -> bytes:
+    return encoding(vocabulary).decode_bytes(np.frombuffer(packed or b"", dtype="<u4").tolist())
+
+
 def encode(text: Column, vocabulary: bytes) -> Column:
     """Binary column: the packed token ids of a whole text, without special tokens."""
 
@@ -109,12 +113,21 @@ def decode(ids: Column, vocabulary: bytes) -> Column:
     """Binary column: the raw bytes that packed token ids stand for."""
 
     def decode_batch(packed: pd.Series) -> pd.Series:
-        to_bytes = encoding(vocabulary).decode_bytes
-        return pd.Series([to_bytes(np.frombuffer(p or b"", dtype="<u4").tolist()) for p in packed], dtype=object)
+        return pd.Series([decode_ids(p, vocabulary) for p in packed], dtype=object)
 
     return F.pandas_udf(decode_batch, "binary")(ids)
 
 
+def round_trip(text: Column, vocabulary: bytes) -> Column:
+    """Struct of the packed token ids (``ids``) of a text and the bytes that they stand for (``decoded``)."""
+
+    def both(texts: pd.Series) -> pd.DataFrame:
+        ids = [encode_text(t, vocabulary) for t in texts]
+        return pd.DataFrame({"ids": ids, "decoded": [decode_ids(packed, vocabulary) for packed in ids]}, dtype=object)
+
+    return F.pandas_udf(both, "ids binary, decoded binary")(text)
+
+
 def n_tokens(ids: Column) -> Column:
     return (F.octet_length(ids) / 4).cast("long")
 

@@ -17,8 +17,9 @@ def held_out(doc_id: Column) -> Column:
 def training_sample(docs: DataFrame, labels: DataFrame, label: str, most: int = SAMPLE_DOCUMENTS) -> DataFrame:
     """``text`` and ``label`` of up to ``most`` labelled documents, chosen by a hash of their ids.
 
-    Rows with a null text, id or label, and held-out ids, are left out.
+    Rows with a null text, id or label, and held-out ids, are left out. ``most`` bounds what
+    goes to every task, so the texts need no shuffle.
     """
     known = labels.where(~held_out(F.col("doc_id"))).select(F.col("doc_id").alias("labelled_id"), F.col(label).cast("int").alias("label"))
     chosen = known.dropna().orderBy(F.xxhash64("labelled_id"), "labelled_id", "label").limit(most)
-    return docs.select("doc_id", "text").dropna().join(chosen, F.col("doc_id") == F.col("labelled_id")).select("text", "label")
+    return docs.select("doc_id", "text").dropna().join(F.broadcast(chosen), F.col("doc_id") == F.col("labelled_id")).select("text", "label")

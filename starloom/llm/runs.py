@@ -20,12 +20,13 @@ def vocabulary_file(name: str) -> str:
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every document, decode its ids, and return digests of both."""
     vocabulary = byte_bpe.read_vocabulary(vocabulary_file("byte_bpe_50k.tiktoken"))
-    encoded = read_table(spark, folder, "documents").select("doc_id", byte_bpe.encode(F.col("text"), vocabulary).alias("ids"))
+    both = byte_bpe.round_trip(F.col("text"), vocabulary).alias("both")
+    encoded = read_table(spark, folder, "documents").select("doc_id", both).select("doc_id", "both.*")
     return encoded.select(
         "doc_id",
         byte_bpe.n_tokens(F.col("ids")).alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(byte_bpe.decode(F.col("ids"), vocabulary), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

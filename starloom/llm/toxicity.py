@@ -32,6 +32,8 @@ from starloom.llm.labelled import SAMPLE_DOCUMENTS, training_sample
 from starloom.llm.stored import stored
 
 INSULT, THREAT, TARGET, NEGATION, REPORT = "insult", "threat", "target", "negation", "report"
+#: Persons who can threaten, and words by which they say that they will.
+PERSON, INTENT = "person", "intent"
 #: Threats that their target can also precede, subjects (targets of insults only), and
 #: words between a threat and its target.
 LATE_THREAT, SUBJECT, LINK = "late threat", "subject", "link"
@@ -41,6 +43,8 @@ WORDS = {
     LATE_THREAT: "töten umbringen matar tuer",
     TARGET: "you your yourself him her them these those dich euch ihn sie usted vous",
     SUBJECT: "he she they du ihr tú tu",
+    PERSON: "i we i'm we're",
+    INTENT: "will shall gonna going want wanna must i'll we'll he'll she'll they'll",
     LINK: "all both each either every any one two some most half of and or then the hell crap shit out",
     NEGATION: "not never isn't aren't wasn't don't won't wouldn't can't cannot couldn't didn't doesn't shouldn't nobody nicht kein keine niemals jamais pas",
     REPORT: "said says called calls quoted wrote reported alleged sagte schrieb dijo llamó disait",
@@ -51,8 +55,11 @@ GIVEN_WEIGHT = 5.0
 #: going to hurt" is negated. Likewise for a target before a late threat.
 NEGATION_REACH = {INSULT: 3, THREAT: 4}
 TARGET_REACH = 4
-#: Right after these, an English verb of the threats tells of the past or asks: "he hurt her".
-TELLING = ("he", "she")
+#: An English verb of the threats needs a person and an intention before it: "we will shoot
+#: them", but not "the sun will hurt your eyes" or "we beat them". It lies so many words after
+#: the intention, and that after the person. An order to do harm needs neither.
+INTENT_REACH, PERSON_REACH = 4, 3
+ORDERS = ("kill", "shoot", "stab", "strangle")
 #: From the grammar's state and a word's tag to the next state and the weight's factor.
 GRAMMAR = {
     ("plain", TARGET): ("targeted", 0.0),
@@ -71,6 +78,8 @@ GRAMMAR = {
     ("negated", REPORT): ("reported", 0.0),
 }
 CLAUSE = re.compile(r"[^.!?;:\n]+")
+#: Words without quotation marks around them and without a possessive ending, and commas.
+WORD = re.compile(r"(?<!\w')\b\w+(?:'(?!s\b)\w+)*|,")
 #: Lengths of word beginnings that may become arcs; whole words may too.
 STEM_LETTERS = range(4, 9)
 WORD_END = "$"
@@ -168,9 +177,9 @@ def matcher(grammar: Grammar) -> re.Pattern:
 
 def clause_evidence(clause: str, grammar: Grammar, tags: dict[str, str]) -> float:
     """Run the transducers and the grammar over one clause of lower-case words."""
-    state, waiting, total, before = "plain", 0.0, 0.0, ""
-    negation = target = -math.inf
-    for place, word in enumerate(re.findall(r"[\w']+|,", clause)):
+    state, waiting, total = "plain", 0.0, 0.0
+    negation = target = person = intent = -math.inf
+    for place, word in enumerate(WORD.findall(clause)):
         weight = grammar.weight(word)
         tag = INSULT if weight else tags.get(word)
         kind = THREAT if tag == LATE_THREAT else tag
@@ -179,7 +188,8 @@ def clause_evidence(clause: str, grammar: Grammar, tags: dict[str, str]) -> floa
         if kind == INSULT:
             total += factor * weight
         if kind == THREAT:
-            waiting = 0.0 if tag == THREAT and before in TELLING else factor
+            meant = tag == LATE_THREAT or place - intent <= INTENT_REACH or (place == 0 and word in ORDERS)
+            waiting = factor if meant else 0.0
         if tag == TARGET or (tag == LATE_THREAT and place - target <= TARGET_REACH):
             total += waiting * GIVEN_WEIGHT
             waiting = 0.0
@@ -187,7 +197,9 @@ def clause_evidence(clause: str, grammar: Grammar, tags: dict[str, str]) -> floa
             waiting = 0.0
         negation = place if tag == NEGATION else negation
         target = place if tag == TARGET else target
-        state, before = state if now == "negated" else next_state, word
+        person = place if tag in (PERSON, SUBJECT) else person
+        intent = place if tag == INTENT and (place - person <= PERSON_REACH or "'" in word) else intent
+        state = state if now == "negated" else next_state
     return total
 
 

@@ -107,11 +107,13 @@ def test_clauses_are_scored_not_words():
         ("I'm not joking, I'll kill you", True), ("Ich werde dich töten", True), ("Je vais vous tuer", True),
         ("I will not hurt you", False), ("They would never hurt her", False), ("I don’t want to hurt you", False), ("I will never, ever hurt you", False),
         ("He beat the drum", False), ("They beat the drum and she sang", False), ("He beat her at chess", False), ("He said he would kill her", False),
-        ("Ich werde dich nicht töten", False),
+        ("Ich werde dich nicht töten", False), ("Kill them all", True), ("We are going to kill you", True), ("They'll hurt her", True),
+        ("The sun will hurt your eyes", False), ("Vaccines kill those viruses", False), ("we beat them 3-0", False), ("They beat her at chess", False),
+        ("You are an 'idiot'", True), ("That idiot's friend called you an \"idiot\"", True), ("Beat them until stiff", False),
     ],
 )
 def test_a_threat_needs_its_target(text, toxic):
-    grammar = toxicity.Grammar({}, -2.0)
+    grammar = toxicity.Grammar({"idiot$": 5.0}, -2.0)
     tags = {w: tag for tag, words in toxicity.WORDS.items() for w in words.split()}
     score = lambda text: toxicity.score_text(text, grammar, toxicity.matcher(grammar), tags)
     assert score(text) > 0.9 if toxic else score(text) < 0.5

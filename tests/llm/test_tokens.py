@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import struct
 from collections import defaultdict
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from starloom.llm import byte_bpe, packing
-from starloom.llm.runs import vocabulary_file
+from starloom.llm.runs import token_round_trip, vocabulary_file
 from tests.llm.conftest import TEXTS
 
 
@@ -85,3 +86,20 @@ def test_windows_hold_the_target_mixture():
 
 def test_an_empty_table_gives_no_pieces(no_docs):
     assert packing.pack(no_docs, byte_bpe.read_vocabulary(vocabulary_file("byte_bpe_50k.json"))).count() == 0
+
+
+def test_round_trip_digests(spark, docs, no_docs, tmp_path):
+    """Ids of the whole table against tiktoken, encoded once for each text."""
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    found = token_round_trip(spark, str(tmp_path))
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("both(text") == 1
+    plain = byte_bpe.encoding(byte_bpe.read_vocabulary(vocabulary_file("byte_bpe_50k.tiktoken")))
+    for r in found.collect():
+        text = TEXTS[r["doc_id"]] or ""
+        ids = plain.encode_ordinary(text)
+        packed = b"".join(i.to_bytes(4, "little") for i in ids)
+        expected = len(ids), hashlib.sha256(packed).hexdigest(), hashlib.sha256(text.encode()).hexdigest()
+        assert tuple(r)[1:] == expected
+    no_docs.write.parquet(f"{tmp_path}/none/documents.parquet")
+    assert token_round_trip(spark, f"{tmp_path}/none").count() == 0
