@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MATCH_COLUMNS = ["ts", "sessionId", "itemInSession", "userId"]
 
 
 def find_song(catalog: DataFrame, title, name, duration) -> DataFrame:

@@ -99,10 +99,16 @@ def build_star_upsert(spark: SparkSession, catalog_root: str, log_root: str, nam
         catalog = stage_parquet(scan_json_tree(spark, catalog_root, CATALOG_SCHEMA), work_dir(spark, "catalog"))
         logs, rejects = split_rejects(stage_parquet(scan_log_files(spark, log_root), work_dir(spark, "log")))
         rejects.write.mode("overwrite").parquet(f"{location}/rejects")
-        return _merge_star(spark, catalog, logs, namespace, location)
+        return merge_star(spark, catalog, logs, namespace, location)
 
 
-def _merge_star(spark: SparkSession, catalog: DataFrame, logs: DataFrame, namespace: str, location: str) -> DataFrame:
+#: The dimension that each key column of a fact refers to.
+SONGPLAY_REFERENCES = {"user_id": "users", "song_id": "songs", "artist_id": "artists", "start_time": "time"}
+REVIEW_REFERENCES = {"asin": "dim_product", "user_id": "dim_user", "brand_id": "dim_brand", "category_id": "dim_category", "fit_id": "dim_fit"}
+
+
+def merge_star(spark: SparkSession, catalog: DataFrame, logs: DataFrame, namespace: str, location: str) -> DataFrame:
+    """Merge catalog and log rows into the upsert star; count the rows of its tables."""
     for spec in (SONGS_SPEC, ARTISTS_SPEC, USERS_SPEC, TIME_MS_SPEC, SONGPLAYS_SPEC):
         create_if_absent(spark, namespace, location, spec)
     t = {n: f"{namespace}.{n}" for n in ("songs", "artists", "users", "time", "songplays")}
@@ -432,10 +438,11 @@ def build_review_star(spark: SparkSession, products_root: str, reviews_root: str
         # Each raw input is parsed once; the six datasets read the staged copies.
         products = stage_parquet(read_products(spark, products_root), work_dir(spark, "products"))
         revs = stage_parquet(read_reviews(spark, reviews_root), work_dir(spark, "reviews"))
-        return _write_review_star(spark, products, revs, out)
+        return write_review_star(spark, products, revs, out)
 
 
-def _write_review_star(spark: SparkSession, products: DataFrame, revs: DataFrame, out: str) -> DataFrame:
+def write_review_star(spark: SparkSession, products: DataFrame, revs: DataFrame, out: str) -> DataFrame:
+    """Write the review star of raw product and review rows; count the rows of its tables."""
     cp = reviews.clean_products(products)
     cr = reviews.clean_reviews(revs)
     data = {

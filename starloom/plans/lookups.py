@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.operators.filters import drop_empty
+from starloom.operators.filters import drop_empty, lookup_by_key
 from starloom.operators.merge import upsert_rows
 from starloom.operators.sinks import write_keyed
 
@@ -61,15 +61,13 @@ def build_keyed_table(spark: SparkSession, flat: DataFrame, layout: dict, namesp
 
 def song_at(table: DataFrame, session: int, item: int) -> DataFrame:
     """Artist, song and length played at (session, item)."""
-    return table.where((F.col("sessionId") == session) & (F.col("itemInSession") == item)).select(
-        "artist", "song", "length"
-    )
+    return lookup_by_key(table, sessionId=session, itemInSession=item).select("artist", "song", "length")
 
 
 def session_playlist(table: DataFrame, user: str, session: int) -> DataFrame:
     """One user's songs in one session, in item order."""
     return (
-        table.where((F.col("userId") == user) & (F.col("sessionId") == session))
+        lookup_by_key(table, userId=user, sessionId=session)
         .select("itemInSession", "artist", "song", "firstName", "lastName")
         .orderBy("itemInSession")
     )
@@ -78,7 +76,8 @@ def session_playlist(table: DataFrame, user: str, session: int) -> DataFrame:
 def song_listeners(table: DataFrame, title: str) -> DataFrame:
     """Every user who played ``title``, once per user id, in user id order."""
     return (
-        table.where((F.col("song") == title) & F.col("userId").isNotNull())
+        lookup_by_key(table, song=title)
+        .where(F.col("userId").isNotNull())
         .select("userId", "firstName", "lastName")
         .orderBy("userId")
     )

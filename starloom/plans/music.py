@@ -32,15 +32,13 @@ from starloom.operators.filters import plays, with_known_user
 from starloom.operators.keys import sequence_key, unique_key
 from starloom.operators.matching import match_by_artist, match_by_title, match_first, match_rounded
 from starloom.operators.merge import first_per_key, upsert_columns
+from starloom.operators.sinks import stage_parquet
 from starloom.schemas import LOG_ORDER
+from starloom.session import work_dir
 
 SONG_COLUMNS = ["song_id", "title", "artist_id", "year", "duration"]
 ARTIST_COLUMNS = ["artist_id", "name", "location", "latitude", "longitude"]
 USER_COLUMNS = ["user_id", "first_name", "last_name", "gender", "level"]
-SONGPLAY_COLUMNS = [
-    "songplay_id", "start_time", "user_id", "level", "song_id", "artist_id",
-    "session_id", "location", "user_agent",
-]
 
 # ---------------------------------------------------------------- dimensions
 
@@ -235,7 +233,8 @@ def songplays_by_artist(log: DataFrame, catalog: DataFrame) -> DataFrame:
     """
     numbered = sequence_key(plays(log, trimmed=True), LOG_ORDER, start=0, name="_play")
     narrow = numbered.select("ts", "sessionId", "itemInSession", "userId", "level", "location", "userAgent", "artist", "_play")
-    pairs = match_by_artist(narrow, catalog)
+    # Stored first: ranging the pairs samples them, which would repeat the join.
+    pairs = stage_parquet(match_by_artist(narrow, catalog), work_dir(log.sparkSession, "pairs"))
     order = ["ts", "sessionId", "itemInSession", "song_id", "artist_id", "_play"]
     keyed = sequence_key(pairs, order, start=0)
     return _fact_columns(keyed, from_epoch_millis_truncated("ts"), F.col("userId").cast("string"))

@@ -122,12 +122,6 @@ def join_reviews_products(reviews: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-FACT_REVIEW_COLUMNS = [
-    "review_id", "asin", "overall", "review_text", "review_date", "year", "month", "user_id",
-    "review_ts", "summary", "verified", "votes", "category_id", "brand_id", "fit_id",
-]
-
-
 def fact_review(clean_rev: DataFrame, clean_prod: DataFrame) -> DataFrame:
     """Reviews full-joined to products on asin, with date parts and attribute keys."""
     r = clean_rev.select(

@@ -382,6 +382,18 @@ def build_star_interval(spark, root):
     return _interval_tables(spark, root, ns, loc)
 
 
+def orphan_keys(spark, root):
+    """Keys of both facts without a dimension row, in newly built upsert and review stars."""
+    ns, loc = _namespace(spark, "orphan_keys")
+    jobs.merge_star(spark, _catalog(spark, root), _log(spark, root), ns, loc)
+    jobs.write_review_star(spark, _products(spark, root), _reviews(spark, root), f"{loc}/reviews")
+    music_star = {key: spark.table(f"{ns}.{name}") for key, name in jobs.SONGPLAY_REFERENCES.items()}
+    stored = lambda name: spark.read.parquet(f"{loc}/reviews/{name}")
+    review_star = {key: stored(name) for key, name in jobs.REVIEW_REFERENCES.items()}
+    plays = quality.orphan_keys(spark.table(f"{ns}.songplays"), "songplays", music_star)
+    return plays.unionByName(quality.orphan_keys(stored("fact_review"), "fact_review", review_star))
+
+
 def backfill_intervals(spark, root):
     """The ledger after loading every day that has a log file into an empty interval star."""
     ns, loc = _namespace(spark, "backfill_intervals")

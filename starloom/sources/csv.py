@@ -31,9 +31,3 @@ def parse_csv_lines(lines: DataFrame, fields=CSV_LOG_FIELDS) -> DataFrame:
 def scan_csv_dir(spark: SparkSession, root: str, fields=CSV_LOG_FIELDS, glob: str = "*.csv") -> DataFrame:
     """Every data line of every CSV file under ``root`` with ``file_name`` and ``line_no``."""
     return parse_csv_lines(read_lines(spark, root, glob), fields)
-
-
-def header_mismatches(lines: DataFrame, fields=CSV_LOG_FIELDS) -> DataFrame:
-    """Files whose header line does not name the expected fields in order."""
-    expected = ",".join(n for n, _ in fields)
-    return lines.where((F.col("line_no") == 1) & (F.regexp_replace("line", r"\r$", "") != expected)).select("file_name", "line")

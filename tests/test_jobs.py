@@ -8,7 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from starloom.operators.sinks import write_keyed
+from starloom.operators.sinks import load_dimension, reset_tables, write_keyed
 from starloom.plans import jobs, lookups
 from starloom.session import shared_dir, temporary_folders, work_dir
 from starloom.streaming import incremental
@@ -73,6 +73,16 @@ def test_stream_stages_records_and_rejects(spark, raw_files):
     assert rejects.columns == ["file_name", "line"] and rejects.count() == 2
 
 
+def test_reset_tables_are_empty(spark, tmp_path):
+    for _ in range(2):
+        reset_tables(spark, "reset_star", str(tmp_path), jobs.INTERVAL_SPECS)
+        users = spark.table("reset_star.users")
+        assert users.columns == jobs.USERS_SPEC.columns and users.count() == 0
+        load_dimension(spark, spark.createDataFrame([("1", "A", "B", "F", "free")], users.schema), "reset_star.users")
+        load_dimension(spark, spark.createDataFrame([("2", "C", "D", "M", "paid")], users.schema), "reset_star.users", truncate=True)
+        assert [r["user_id"] for r in spark.table("reset_star.users").collect()] == ["2"]
+
+
 def test_temporary_folders_end_when_the_job_fails(spark):
     with pytest.raises(ValueError), temporary_folders(spark):
         path = work_dir(spark, "failing")

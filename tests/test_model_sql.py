@@ -51,6 +51,7 @@ CASES = {
     "load_dimension": runs.load_dimension,
     "stage_interval": runs.stage_interval,
     "backfill_intervals": runs.backfill_intervals,
+    "orphan_keys": runs.orphan_keys,
     "check_min_rows": runs.check_min_rows,
     "clean_reviews": runs.clean_reviews,
     "clean_reviews_literal": runs.clean_reviews_literal,

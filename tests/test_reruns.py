@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starloom.functions.text import number_text
+from starloom.functions.text import array_length_or_zero, number_text, to_whole_number
 from starloom.operators.merge import new_keys
 from starloom.operators.parts import merge_parts, read_parts
 from starloom.plans import reviews
@@ -65,6 +65,12 @@ def test_number_text_keeps_all_digits(spark):
     assert {r["v"]: r["t"] for r in rows} == values
 
 
+def test_whole_numbers_and_list_lengths(spark):
+    rows = spark.createDataFrame([("2.5", ["a", None]), ("-2.5", []), ("x", None), (None, None)], "n string, items array<string>")
+    found = rows.select(to_whole_number("n").alias("n"), array_length_or_zero("items").alias("size")).collect()
+    assert [(r["n"] if r["n"] is None else int(r["n"]), r["size"]) for r in found] == [(3, 2), (-3, 0), (None, 0), (None, 0)]
+
+
 @pytest.fixture
 def log_folder(tmp_path):
     play = {"page": "NextSong", "sessionId": 1, "ts": 1614300000000, "song": "S", "artist": "A", "length": 10.0, "userId": "7"}
