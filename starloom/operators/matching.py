@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.operators.similar import plain, similar_texts
 
 
 def find_song(catalog: DataFrame, title, name, duration) -> DataFrame:
@@ -101,6 +102,27 @@ def match_rounded(plays: DataFrame, catalog: DataFrame) -> DataFrame:
     return plays.join(cat, cond, "left").drop("_title", "_artist", "_rounded")
 
 
+def match_similar(plays: DataFrame, catalog: DataFrame, least: float = 0.6) -> DataFrame:
+    """The most similar catalog song of each played artist and title, for spellings that differ.
+
+    A song's ``score`` is the lesser similarity of title and artist. Names and titles are
+    compared once each, however many songs share them. Without a song of at least ``least``,
+    ``song_id``, ``artist_id`` and ``score`` are null.
+    """
+    played = plays.where("artist is not null and song is not null").select("artist", "song").distinct()
+    played = played.select("*", plain("artist").alias("by"), plain("song").alias("called"))
+    songs = catalog.where("song_id is not null and title is not null and artist_name is not null")
+    songs = songs.select("song_id", "artist_id", plain("artist_name").alias("like_by"), plain("title").alias("like_called")).distinct()
+    for column in ("by", "called"):
+        pairs = similar_texts(played.select(F.col(column).alias("text")), songs.select(F.col(f"like_{column}").alias("text")), least)
+        pairs = pairs.toDF(column, f"like_{column}", f"{column}_similarity")
+        found = played.join(pairs, column) if column == "by" else found.join(pairs, column)
+    found = found.join(songs, ["like_by", "like_called"]).withColumn("score", F.least("by_similarity", "called_similarity"))
+    order = F.struct(-F.col("score"), "song_id", F.isnull("artist_id"), "artist_id")
+    best = found.groupBy("artist", "song").agg(F.min_by(F.struct("song_id", "artist_id", "score"), order).alias("best"))
+    return played.select("artist", "song").join(best, ["artist", "song"], "left").select("artist", "song", "best.*")
+
+
 def join_dimension(fact: DataFrame, dim: DataFrame, key: str, columns: list[str]) -> DataFrame:
     """Inner join from fact to dimension on ``key``, adding ``columns`` of the dimension."""
     return fact.join(dim.select(key, *columns), key, "inner")

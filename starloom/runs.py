@@ -212,6 +212,10 @@ def match_rounded(spark, root):
     return music.match_columns(matching.match_rounded(plays(_log(spark, root)), _catalog(spark, root)))
 
 
+def match_similar(spark, root):
+    return matching.match_similar(plays(_log(spark, root)), _catalog(spark, root))
+
+
 def songplays_exact(spark, root):
     return music.songplays_exact(_log(spark, root), _catalog(spark, root))
 
