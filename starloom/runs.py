@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from starloom.functions.keys import attribute_hash_key, composite_hash_key, play_hash_key
 from starloom.functions.time import from_epoch_millis, from_epoch_millis_truncated
-from starloom.operators import matching, quality
+from starloom.operators import matching, profiles, quality
 from starloom.operators.filters import filter_plays, filter_plays_trimmed, plays
 from starloom.operators.keys import sequence_key, unique_key
 from starloom.operators.merge import first_per_key, insert_if_absent as insert_if_absent_rows
@@ -527,6 +527,13 @@ def _fact_review_df(spark, root) -> DataFrame:
     return reviews.fact_review(cr, cp)
 
 
+def profile_batches(spark, root):
+    """Profiles of each log file and of all files up to it; the second run adds the files since February."""
+    log, table = _log(spark, root), f"{work_dir(spark, 'profile_batches')}/profiles"
+    profiles.profile_new_files(spark, log.where(_month_of_file() == 1), table)
+    return profiles.profile_new_files(spark, log, table)
+
+
 def check_not_null(spark, root):
     return quality.check_not_null(_fact_review_df(spark, root), ["review_id", "asin", "user_id"])
 
