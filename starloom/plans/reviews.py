@@ -7,7 +7,7 @@ shipping long strings through shuffles.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -288,6 +288,17 @@ def fit_votes(products: DataFrame) -> DataFrame:
     )
 
 
+def brand_fit(products: DataFrame) -> DataFrame:
+    """Votes of each brand's products for each fit label, and the label's share of them.
+
+    A fit table counts once for a brand, however many of its products share it.
+    """
+    tables = products.where("brand is not null").select("brand", attribute_hash_key("fit").alias("fit_id")).where("fit_id is not null")
+    votes = tables.distinct().join(fit_votes(products), "fit_id").groupBy("brand", "label").agg(F.sum("votes").alias("votes"))
+    of_brand = F.sum("votes").over(Window.partitionBy("brand"))
+    return votes.select("brand", "label", "votes", (F.col("votes") / F.nullif(of_brand, F.lit(0))).alias("share"))
+
+
 def fit_vote_map(products: DataFrame) -> DataFrame:
     """Each parseable fit as one map of label to vote count (the per-fit form of ``fit_votes``)."""
     entries = F.transform("_last", lambda p: F.struct(p["label"].alias("key"), p["votes"].alias("value")))

@@ -505,6 +505,10 @@ def fit_votes(spark, root):
     return reviews.fit_votes(_products(spark, root))
 
 
+def brand_fit(spark, root):
+    return reviews.brand_fit(_products(spark, root))
+
+
 def fit_vote_map(spark, root):
     return reviews.fit_vote_map(_products(spark, root))
 

@@ -35,6 +35,7 @@ CASES = {
     "users_history": runs.users_history,
     "artist_audience": runs.artist_audience,
     "brand_ratings": runs.brand_ratings,
+    "brand_fit": runs.brand_fit,
     "review_dimensions_literal": runs.review_dimensions_literal,
     "time_millis": runs.time_millis,
     "time_seconds": runs.time_seconds,
