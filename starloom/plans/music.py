@@ -345,6 +345,59 @@ def artist_audience(log: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
+def date_of(ts: Column) -> Column:
+    """The UTC date of epoch milliseconds."""
+    return F.date_add(F.lit("1970-01-01").cast("date"), day_of(ts).cast("int"))
+
+
+STAR_FIGURES = ["plays", "plays_kept", "plays_matched", "fact_rows"]
+
+
+def compare_stars(log: DataFrame, catalog: DataFrame) -> DataFrame:
+    """What each preset makes of a day's plays: how many it keeps, matches, and writes as rows.
+
+    Plays that a preset cannot tell apart are counted first and matched once, so none of the
+    four facts is built, and a popular song is no hot key. Plays without a time form a day of
+    their own.
+    """
+    songs = songs_dim(catalog)
+    # Which plays count, the columns that decide a match, and the match.
+    presets = {
+        "upsert": (plays(log), ["song", "artist", "length"], lambda p: match_first(p, catalog)),
+        "staged": (plays(log, trimmed=True), ["artist"], lambda p: match_by_artist(p, catalog)),
+        "lake": (plays(log), ["song"], lambda p: match_by_title(p, songs)),
+        "interval": (plays(log), ["song", "artist", "length"], lambda p: match_rounded(p, catalog)),
+    }
+    figures = []
+    for star, (played, columns, match) in presets.items():
+        alike = played.groupBy(date_of(F.col("ts")).alias("play_date"), *columns).agg(F.count("*").alias("n"))
+        found = match(alike).groupBy(*alike.columns).agg(F.count("*").alias("rows"), F.count("song_id").alias("songs"))
+        matched = F.when(F.col("songs") > 0, F.col("n")).otherwise(0)
+        zero = F.lit(0).cast("bigint")
+        for df, counts in ((alike, [F.col("n"), zero, zero, zero]), (found, [zero, F.col("n"), matched, F.col("n") * F.col("rows")])):
+            figures.append(df.select(F.lit(star), "play_date", *counts).toDF("star", "play_date", *STAR_FIGURES))
+    return reduce(DataFrame.unionByName, figures).groupBy("star", "play_date").agg(*[F.sum(c).alias(c) for c in STAR_FIGURES])
+
+
+def songs_heard_together(log: DataFrame, catalog: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` other songs that share the most listening sessions with each song.
+
+    A session is one user's ``sessionId``. Of songs that share equally many, the one heard in
+    fewer sessions comes first, then the smaller ``song_id``. Each pair is counted once, from
+    its smaller song, and a popular song's partners are cut to ``k`` before they are shuffled.
+    """
+    heard = match_first(with_known_user(plays(log)), catalog).where("song_id is not null and sessionId is not null")
+    heard = heard.select("userId", "sessionId", "song_id").distinct()
+    others = heard.withColumnRenamed("song_id", "other_song_id")
+    pairs = heard.join(others, ["userId", "sessionId"]).where("song_id < other_song_id")
+    pairs = pairs.groupBy("song_id", "other_song_id").agg(F.count("*").alias("shared_sessions"))
+    pairs = pairs.union(pairs.select("other_song_id", "song_id", "shared_sessions"))
+    sessions = others.groupBy("other_song_id").agg(F.count("*").alias("sessions"))
+    best = Window.partitionBy("song_id").orderBy(F.desc("shared_sessions"), "sessions", "other_song_id")
+    placed = pairs.join(sessions, "other_song_id").withColumn("place", F.row_number().over(best)).where(F.col("place") <= k)
+    return placed.select("song_id", "place", "other_song_id", "shared_sessions")
+
+
 def songplays_with_titles(fact: DataFrame, songs: DataFrame) -> DataFrame:
     """Fact rows with a known song, with its title (inner join to the song dimension)."""
     return fact.where(F.col("song_id").isNotNull()).join(

@@ -248,6 +248,16 @@ def artist_audience(spark, root):
     return music.artist_audience(_log(spark, root), _catalog(spark, root))
 
 
+def compare_stars(spark, root):
+    """Plays kept, matched and written by each music preset, day by day."""
+    return music.compare_stars(_log(spark, root), _catalog(spark, root))
+
+
+def songs_heard_together(spark, root):
+    """The ten songs most often heard in the same sessions as each song."""
+    return music.songs_heard_together(_log(spark, root), _catalog(spark, root))
+
+
 def join_dimension(spark, root):
     log, cat = _log(spark, root), _catalog(spark, root)
     return music.songplays_with_titles(music.songplays_exact(log, cat), music.songs_first_file(cat))

@@ -34,6 +34,8 @@ CASES = {
     "users_current": runs.users_current,
     "users_history": runs.users_history,
     "artist_audience": runs.artist_audience,
+    "compare_stars": runs.compare_stars,
+    "songs_heard_together": runs.songs_heard_together,
     "brand_ratings": runs.brand_ratings,
     "brand_fit": runs.brand_fit,
     "review_dimensions_literal": runs.review_dimensions_literal,
