@@ -24,6 +24,7 @@ from starloom.functions.text import (
     strip_space,
 )
 from starloom.functions.time import from_epoch_seconds
+from starloom.operators.communities import communities
 from starloom.schemas import PRODUCT_COLUMNS, REVIEW_COLUMNS
 
 # ---------------------------------------------------------------- cleaning
@@ -329,3 +330,18 @@ def related_products(products: DataFrame) -> DataFrame:
     )
     allrel = from_list("also_buy").unionByName(from_list("also_view")).unionByName(links)
     return allrel.where(F.col("related_asin").isNotNull() & F.col("asin").isNotNull()).distinct()
+
+
+def product_families(products: DataFrame) -> DataFrame:
+    """Groups of products that refer to each other much more than to others.
+
+    Links count once, whatever their relation and direction; those to products without a
+    record are left out. ``family_id`` is the smallest asin of the family. A product without
+    links is a family of its own.
+    """
+    asins = products.where("asin is not null").select("asin").distinct()
+    known = related_products(products).join(asins.withColumnRenamed("asin", "related_asin"), "related_asin", "left_semi")
+    links = known.where("asin <> related_asin").select(F.least("asin", "related_asin").alias("a"), F.greatest("asin", "related_asin").alias("b"))
+    found = asins.join(communities(links.distinct()).withColumnRenamed("node", "asin"), "asin", "left")
+    found = found.select("asin", F.coalesce("community", "asin").alias("family_id"))
+    return found.join(found.groupBy("family_id").agg(F.count("*").alias("family_size")), "family_id").select("asin", "family_id", "family_size")

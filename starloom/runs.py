@@ -531,6 +531,11 @@ def related_products(spark, root):
     return reviews.related_products(_products(spark, root))
 
 
+def product_families(spark, root):
+    """Products grouped by the links between them."""
+    return reviews.product_families(_products(spark, root))
+
+
 def profile_columns(spark, root):
     return quality.profile_columns(_products(spark, root))
 
