@@ -34,7 +34,7 @@ from starloom.operators.sinks import (
     stage_parquet,
     write_partitioned,
 )
-from starloom.plans import backfill, jobs, music, reviews
+from starloom.plans import backfill, erasure, jobs, music, reviews
 from starloom.schemas import LOG_COLUMNS, LOG_ORDER, STAGING_EVENTS_SCHEMA, TableSpec
 from starloom.session import read_table, use_utc, work_dir
 from starloom.sources import recovery
@@ -371,6 +371,13 @@ def build_star_lake(spark, root):
     return jobs.build_star_lake(spark, _log(spark, root), _catalog(spark, root), out)
 
 
+def erase_users(spark, root):
+    """Rows removed from a newly built lake star when its cancelled users are erased."""
+    out = work_dir(spark, "erase_users")
+    jobs.build_star_lake(spark, _log(spark, root), _catalog(spark, root), out)
+    return erasure.erase_users(spark, out, erasure.cancelled_users(_log(spark, root)))
+
+
 def _interval_tables(spark, root, ns, loc) -> DataFrame:
     """One interval run (the latest day) with the review star registered for checks."""
     review_out = work_dir(spark, "review_tables")

@@ -34,6 +34,7 @@ CASES = {
     "users_current": runs.users_current,
     "users_history": runs.users_history,
     "artist_audience": runs.artist_audience,
+    "erase_users": runs.erase_users,
     "compare_stars": runs.compare_stars,
     "songs_heard_together": runs.songs_heard_together,
     "brand_ratings": runs.brand_ratings,
