@@ -34,7 +34,7 @@ from starloom.operators.sinks import (
     stage_parquet,
     write_partitioned,
 )
-from starloom.plans import backfill, erasure, jobs, music, reviews
+from starloom.plans import backfill, erasure, jobs, music, review_updates, reviews
 from starloom.schemas import LOG_COLUMNS, LOG_ORDER, STAGING_EVENTS_SCHEMA, TableSpec
 from starloom.session import read_table, use_utc, work_dir
 from starloom.sources import recovery
@@ -518,6 +518,11 @@ def review_dimensions_literal(spark, root):
     return reduce(DataFrame.unionByName, stored)
 
 
+def update_review_star(spark, root):
+    """The ledger after loading every half-year of reviews into an empty review star."""
+    return review_updates.update_review_star(spark, _products(spark, root), _reviews(spark, root), work_dir(spark, "update_review_star"))
+
+
 def fit_votes(spark, root):
     return reviews.fit_votes(_products(spark, root))
 
