@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import tempfile
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,12 +13,12 @@ from pyspark.sql import types as T
 
 from starloom.functions.keys import play_hash_key
 from starloom.functions.time import calendar_parts, from_epoch_millis, from_epoch_millis_truncated
-from starloom.operators import quality
+from starloom.operators import matching, quality
 from starloom.operators.filters import filter_plays, filter_plays_trimmed
 from starloom.operators.keys import sequence_key
 from starloom.operators.matching import match_by_artist, match_by_title, match_first, match_rounded
 from starloom.operators.merge import first_per_key, upsert_columns, upsert_rows
-from starloom.plans import lookups, music, reviews
+from starloom.plans import jobs, lookups, music, reviews
 from starloom.schemas import LOG_ORDER, LOG_SCHEMA, PRODUCT_SCHEMA, REVIEW_SCHEMA
 from starloom.sources.csv import scan_csv_dir
 from starloom.sources.json import parse_json_lines
@@ -89,6 +90,21 @@ def test_match_rules_on_one_play(spark):
     assert match_rounded(play, cat).count() == 2
 
 
+def popular_song(spark):
+    """200 plays of one title, and 50 songs that have it."""
+    log = log_rows(spark, [{**PLAY, "ts": i, "song": "T", "artist": "A"} for i in range(200)])
+    return log, catalog_rows(spark, [(str(i), f"S{i}", "T", "R1", "A", 1.0, 1) for i in range(50)])
+
+
+@pytest.mark.parametrize("match", [match_by_artist, match_by_title])
+def test_pairs_of_a_popular_name_are_made_by_several_tasks(spark, monkeypatch, match):
+    monkeypatch.setattr(matching, "PAIRS_PER_TASK", 500)
+    log, cat = popular_song(spark)
+    pairs = match(log, cat).select("ts", "song_id", F.spark_partition_id().alias("task")).collect()
+    assert sorted((p.ts, p.song_id) for p in pairs) == sorted((i, f"S{j}") for i in range(200) for j in range(50))
+    assert max(Counter(p.task for p in pairs).values()) < 5000
+
+
 def test_near_miss_and_unknown_plays(spark):
     cat = catalog_rows(spark, CATALOG)
     near = log_rows(spark, [{**PLAY, "ts": 1, "song": "T", "artist": "A", "length": 200.2}])
