@@ -105,6 +105,14 @@ def test_pairs_of_a_popular_name_are_made_by_several_tasks(spark, monkeypatch, m
     assert max(Counter(p.task for p in pairs).values()) < 5000
 
 
+def test_plays_of_a_month_are_written_by_several_tasks(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(matching, "PAIRS_PER_TASK", 500)
+    jobs.write_lake_dataset(music.songplays_by_title(*popular_song(spark)), "songplays", str(tmp_path))
+    fact = jobs.read_lake_fact(spark, str(tmp_path))
+    assert fact.count() == fact.select("songplay_id").distinct().count() == 10_000
+    assert len(list((tmp_path / "songplays/year=1970/month=1").glob("*.parquet"))) > 1
+
+
 def test_near_miss_and_unknown_plays(spark):
     cat = catalog_rows(spark, CATALOG)
     near = log_rows(spark, [{**PLAY, "ts": 1, "song": "T", "artist": "A", "length": 200.2}])
