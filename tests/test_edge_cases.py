@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from starloom.functions.keys import play_hash_key
 from starloom.functions.time import calendar_parts, from_epoch_millis, from_epoch_millis_truncated
-from starloom.operators import matching, quality
+from starloom.operators import pairs, quality
 from starloom.operators.filters import filter_plays, filter_plays_trimmed
 from starloom.operators.keys import sequence_key
 from starloom.operators.matching import match_by_artist, match_by_title, match_first, match_rounded
@@ -98,15 +98,15 @@ def popular_song(spark):
 
 @pytest.mark.parametrize("match", [match_by_artist, match_by_title])
 def test_pairs_of_a_popular_name_are_made_by_several_tasks(spark, monkeypatch, match):
-    monkeypatch.setattr(matching, "PAIRS_PER_TASK", 500)
+    monkeypatch.setattr(pairs, "PAIRS_PER_TASK", 500)
     log, cat = popular_song(spark)
-    pairs = match(log, cat).select("ts", "song_id", F.spark_partition_id().alias("task")).collect()
-    assert sorted((p.ts, p.song_id) for p in pairs) == sorted((i, f"S{j}") for i in range(200) for j in range(50))
-    assert max(Counter(p.task for p in pairs).values()) < 5000
+    found = match(log, cat).select("ts", "song_id", F.spark_partition_id().alias("task")).collect()
+    assert sorted((p.ts, p.song_id) for p in found) == sorted((i, f"S{j}") for i in range(200) for j in range(50))
+    assert max(Counter(p.task for p in found).values()) < 5000
 
 
 def test_plays_of_a_month_are_written_by_several_tasks(spark, monkeypatch, tmp_path):
-    monkeypatch.setattr(matching, "PAIRS_PER_TASK", 500)
+    monkeypatch.setattr(pairs, "PAIRS_PER_TASK", 500)
     jobs.write_lake_dataset(music.songplays_by_title(*popular_song(spark)), "songplays", str(tmp_path))
     fact = jobs.read_lake_fact(spark, str(tmp_path))
     assert fact.count() == fact.select("songplay_id").distinct().count() == 10_000

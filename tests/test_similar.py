@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import itertools
 import os
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from starloom.operators import similar
 from starloom.operators.matching import match_similar
 from starloom.runs import match_similar as match_similar_run
 from tests.test_edge_cases import catalog_rows
@@ -64,3 +67,13 @@ def test_stored_plays(spark, folder):
         {tuple(r) for r in plays.select("artist", "song").collect()}, {tuple(r) for r in songs.select("song_id", "artist_id", "title", "artist_name").collect()}
     )
     check(match_similar_run(spark, root).collect(), expected)
+
+
+def test_sketches_keep_all_similar_texts(spark):
+    """Of these made-up titles, the sketches tell many pairs apart, but no similar ones."""
+    words = ["amber", "river", "stone", "night", "echo", "gold"]
+    titles = [" ".join(p) for n in (1, 2, 3) for p in itertools.permutations(words, n)]
+    df = spark.createDataFrame([(t,) for t in titles], "title string").select("title", similar.sketch(F.col("title")).alias("a"))
+    pairs = df.crossJoin(df.toDF("other", "b")).withColumn("near", similar.may_be_similar("a", "b", 0.6)).localCheckpoint()
+    assert pairs.where(~F.col("near") & (similar.similarity("title", "other") >= 0.6)).count() == 0
+    assert pairs.where("near").count() < pairs.count() / 4
