@@ -105,6 +105,22 @@ def test_pairs_of_a_popular_name_are_made_by_several_tasks(spark, monkeypatch, m
     assert max(Counter(p.task for p in found).values()) < 5000
 
 
+def test_ids_of_artist_pairs_need_no_sort_of_the_pairs(spark, monkeypatch):
+    """Plays that share time, session and item mix their songs; of the others no pair is sorted."""
+    sorted_rows = []
+    number = music.sequence_key
+    monkeypatch.setattr(music, "sequence_key", lambda df, *a, **k: (sorted_rows.append(df.count()), number(df, *a, **k))[1])
+    songs = {"A": [("S3", "R1"), (None, "R1"), ("S1", "R2")], "B": [("S2", "R3"), ("S1", "R1")]}
+    cat = catalog_rows(spark, [(f"{a}{i}", s, "T", r, a, 1.0, 1) for a, of in songs.items() for i, (s, r) in enumerate(of)])
+    played = [(5, "A"), (5, "B"), (5, "A"), (None, "B"), (7, "A"), (6, "B"), (8, "Z")]
+    fact = music.songplays_by_artist(log_rows(spark, [{**PLAY, "ts": t and t * 1000, "artist": a} for t, a in played]), cat)
+    found = [(r.start_time and r.start_time.second, r.song_id, r.artist_id) for r in fact.orderBy("songplay_id").collect()]
+    pairs_of = sorted(((t or 0, s or "", r) for t, a in played for s, r in songs.get(a, [])))
+    assert [(t or 0, s or "", r) for t, s, r in found] == pairs_of
+    assert [r.songplay_id for r in fact.orderBy("songplay_id").collect()] == list(range(len(pairs_of)))
+    assert sorted_rows == [6, 8]
+
+
 def test_plays_of_a_month_are_written_by_several_tasks(spark, monkeypatch, tmp_path):
     monkeypatch.setattr(pairs, "PAIRS_PER_TASK", 500)
     jobs.write_lake_dataset(music.songplays_by_title(*popular_song(spark)), "songplays", str(tmp_path))
