@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starloom.operators.merge import new_rows
-from starloom.operators.sinks import create_if_absent, load_dimension, load_fact, replace_table, stage_parquet, write_partitioned
+from starloom.operators.sinks import create_if_absent, load_dimension, load_fact, replace_table, stage_parquet, write_partitioned_in_place
 from starloom.plans import music
 from starloom.plans.jobs import DEFAULT_LOG_TEMPLATE, INTERVAL_SPECS
 from starloom.schemas import TableSpec
@@ -86,7 +86,7 @@ def backfill_intervals(
         due = log.withColumn("run_date", run_date_of(F.col("file_name"), template)).where("run_date is not null")
         due = due.join(stored(LEDGER.name).select("run_date"), "run_date", "left_anti")
         staging = f"{location}/staging_days"
-        write_partitioned(due, staging, ["run_date"])
+        write_partitioned_in_place(due, staging, ["run_date"])
         staged = spark.read.schema(due.schema).parquet(staging)
         songs = stage_parquet(catalog, work_dir(spark, "catalog"))
 

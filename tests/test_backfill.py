@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -63,3 +64,11 @@ def test_backfill_goes_on_where_it_was(spark, star, tmp_path):
         ledger = backfill_intervals(spark, part, songs, "in_parts", f"{tmp_path}/in_parts")
     assert bag_of_spark(ledger) == bag_of_spark(spark.table("at_once.interval_runs"))
     assert tables(spark, "in_parts") == tables(spark, "at_once")
+
+
+def test_days_are_staged_where_their_rows_are(spark, star, tmp_path):
+    """The log is as large as all tables together, so its rows are not shuffled to be staged."""
+    log, songs = star
+    backfill_intervals(spark, log.coalesce(1).repartition(2), songs, "staged_days", f"{tmp_path}/staged_days")
+    staged = os.listdir(f"{tmp_path}/staged_days/staging_days/run_date={DAYS[1]}")
+    assert len([f for f in staged if f.endswith(".parquet")]) == 2
