@@ -7,6 +7,7 @@ were before. If all did, neighbours would keep swapping places, so only one node
 ``TURNS`` moves at a time, and a level that makes the result worse is dropped.
 
 No task holds all links of a node or all members of a community: both are only summed.
+The many steps shuffle their joins. Broadcasts would bring the nodes to the driver each time.
 """
 
 from __future__ import annotations
@@ -27,21 +28,26 @@ def _stored(df: DataFrame, name: str) -> DataFrame:
     return stage_parquet(df, work_dir(df.sparkSession, name))
 
 
+def _join(left: DataFrame, right: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    return left.join(right.hint("merge"), key, how)
+
+
 def _moved(state: DataFrame, links: DataFrame, ends: int, cycle: int, turn: int) -> DataFrame:
     """``state`` after the nodes whose turn it is have moved; ``moved`` marks those that did."""
     movers = state.where(F.pmod(F.xxhash64("node", F.lit(cycle)), F.lit(TURNS)) == turn).select("node", "degree", "community")
-    near = links.join(movers.select(F.col("node").alias("a")), "a").join(state.select(F.col("node").alias("b"), "community"), "b")
+    near = _join(links, movers.select(F.col("node").alias("a")), "a")
+    near = _join(near, state.select(F.col("node").alias("b"), "community"), "b")
     # Staying is an option too, also without a link into the own community.
     options = near.select(F.col("a").alias("node"), F.col("community").alias("option"), "weight")
     options = options.unionByName(movers.select("node", F.col("community").alias("option"), F.lit(0).cast("bigint").alias("weight")))
-    options = options.groupBy("node", "option").agg(F.sum("weight").alias("weight")).join(movers, "node")
+    options = _join(options.groupBy("node", "option").agg(F.sum("weight").alias("weight")), movers, "node")
     degrees = state.groupBy(F.col("community").alias("option")).agg(F.sum("degree").alias("total"))
     stays = F.col("option") == F.col("community")
     others = F.col("total") - F.when(stays, F.col("degree")).otherwise(0)
     gain = F.col("weight") - others * F.col("degree") / F.lit(float(ends))
-    best = options.join(degrees, "option").groupBy("node").agg(F.max_by("option", F.struct(gain, stays, "option")).alias("best"))
+    best = _join(options, degrees, "option").groupBy("node").agg(F.max_by("option", F.struct(gain, stays, "option")).alias("best"))
     chosen = F.coalesce("best", "community")
-    return state.drop("moved").join(best, "node", "left").select(
+    return _join(state.drop("moved"), best, "node", "left").select(
         "node", "degree", chosen.alias("community"), (chosen != F.col("community")).alias("moved")
     )
 
@@ -66,13 +72,13 @@ def _connected(links: DataFrame, members: DataFrame) -> DataFrame:
     Each node takes the least name among its neighbours, then the name which that one has.
     """
     of = lambda end: members.select(F.col("node").alias(end), F.col("community").alias(f"of_{end}"))
-    inside = _stored(links.join(of("a"), "a").join(of("b"), "b").where("of_a = of_b").select("a", "b"), "inside")
+    inside = _stored(_join(_join(links, of("a"), "a"), of("b"), "b").where("of_a = of_b").select("a", "b"), "inside")
     names = _stored(members.select("node", F.col("node").alias("name")), "names")
     while True:
-        least = inside.join(names.select(F.col("node").alias("b"), "name"), "b").groupBy(F.col("a").alias("node")).agg(F.min("name").alias("least"))
-        near = _stored(names.join(least, "node", "left").select("node", "name", F.least("name", "least").alias("near")), "near")
+        least = _join(inside, names.select(F.col("node").alias("b"), "name"), "b").groupBy(F.col("a").alias("node")).agg(F.min("name").alias("least"))
+        near = _stored(_join(names, least, "node", "left").select("node", "name", F.least("name", "least").alias("near")), "near")
         further = near.select(F.col("node").alias("near"), F.col("near").alias("next"))
-        renamed = _stored(near.join(further, "near").select("node", F.col("next").alias("name"), (F.col("next") != F.col("name")).alias("changed")), "names")
+        renamed = _stored(_join(near, further, "near").select("node", F.col("next").alias("name"), (F.col("next") != F.col("name")).alias("changed")), "names")
         names = renamed.drop("changed")
         if renamed.where("changed").isEmpty():
             return names.withColumnRenamed("name", "community")
@@ -94,7 +100,7 @@ def communities(links: DataFrame) -> DataFrame:
         while ends:
             state = _settled(level, nodes, ends)
             of = lambda end, state=state: state.select(F.col("node").alias(end), F.col("community").alias(f"of_{end}"))
-            between = level.join(of("a"), "a").join(of("b"), "b").where("of_a <> of_b")
+            between = _join(_join(level, of("a"), "a"), of("b"), "b").where("of_a <> of_b")
             level = _stored(between.groupBy(F.col("of_a").alias("a"), F.col("of_b").alias("b")).agg(F.sum("weight").alias("weight")), "links")
             nodes = _stored(state.groupBy(F.col("community").alias("node")).agg(F.sum("degree").alias("degree")), "nodes")
             outside = level.agg(F.sum("weight")).first()[0] or 0
@@ -103,5 +109,5 @@ def communities(links: DataFrame) -> DataFrame:
                 break
             reached = modularity
             moved = state.select(F.col("node").alias("community"), F.col("community").alias("joined"))
-            members = _stored(members.join(moved, "community").select("node", F.col("joined").alias("community")), "members")
+            members = _stored(_join(members, moved, "community").select("node", F.col("joined").alias("community")), "members")
         return stage_parquet(_connected(both, members), result)

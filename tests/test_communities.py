@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from starloom import runs
-from starloom.operators.communities import communities
+from starloom.operators.communities import _moved, communities
 
 
 def modularity(links: set, group: dict) -> float:
@@ -97,3 +97,9 @@ def test_product_families(spark, folder):
     assert all(r["family_size"] == sizes[r["family_id"]] for r in rows)
     related = runs.related_products(spark, root).collect()
     check({tuple(sorted((r["asin"], r["related_asin"]))) for r in related if r["related_asin"] in asins - {r["asin"]}}, group)
+
+
+def test_nodes_do_not_pass_through_the_driver(spark):
+    links = spark.createDataFrame([("x", "y", 1), ("y", "x", 1)], "a string, b string, weight long")
+    state = spark.createDataFrame([("x", 1, "x"), ("y", 1, "y")], "node string, degree long, community string")
+    assert "Broadcast" not in _moved(state, links, 2, 0, 0)._jdf.queryExecution().executedPlan().toString()
