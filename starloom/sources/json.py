@@ -191,11 +191,8 @@ def stage_json_by_name(spark: SparkSession, root: str, target: T.StructType, glo
     Fields are read as text (a number keeps its JSON spelling in shortest form) and
     cast; a missing key gives null.
     """
-    df = (
-        spark.read.schema(text_schema(target))
-        .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", glob)
-        .option("multiLine", str(multi_line).lower())
-        .json(root)
-    )
+    if multi_line:
+        df = read_json_tree(spark, root, text_schema(target), glob)
+    else:
+        df = spark.read.schema(text_schema(target)).option("recursiveFileLookup", "true").option("pathGlobFilter", glob).json(root)
     return df.select(*[_typed(F.col(f.name), f.dataType).alias(f.name) for f in target.fields])

@@ -6,8 +6,8 @@ import os
 
 from pyspark.sql import functions as F
 
-from starloom.schemas import CATALOG_SCHEMA
-from starloom.sources.json import scan_json_tree
+from starloom.schemas import CATALOG_SCHEMA, STAGING_SONGS_SCHEMA
+from starloom.sources.json import scan_json_tree, stage_json_by_name
 from tests.bags import bag_of_spark
 
 # Made up for the test, some of them broken on purpose.
@@ -47,3 +47,9 @@ def test_files_are_not_listed_for_the_driver(spark, tmp_path):
     tree = scan_json_tree(spark, _tree(tmp_path / "tree"))
     assert tree.inputFiles() == []
     assert tree.where(F.col("file_path") == os.path.join("a", "marked.json")).first()["song_id"] == "S2"
+
+
+def test_staging_does_not_list_the_files_either(spark, tmp_path):
+    staged = stage_json_by_name(spark, _tree(tmp_path / "tree"), STAGING_SONGS_SCHEMA)
+    assert staged.inputFiles() == []
+    assert staged.where("song_id = 'S1'").first()["duration"] == 150.0
