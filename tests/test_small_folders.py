@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 
 from starloom.operators.sinks import write_partitioned, write_small_folders
+from starloom.plans import jobs
+from starloom.schemas import CATALOG_SCHEMA
 from tests.bags import bag_of_spark
 
 SCHEMA = "id int, year int, artist string, length double"
@@ -43,3 +45,21 @@ def test_spark_creates_no_file_for_each_folder(spark, tmp_path):
     path = f"{tmp_path}/songs"
     write_small_folders(spark.createDataFrame(ROWS, SCHEMA), path, ["year", "artist"])
     assert not [f for _, _, files in os.walk(path) for f in files if f.startswith(".part-")]
+
+
+def test_written_rows_are_counted(spark, tmp_path):
+    songs = spark.createDataFrame(ROWS, SCHEMA)
+    assert write_small_folders(songs, f"{tmp_path}/songs", ["year", "artist"]) == len(ROWS)
+    assert write_small_folders(songs.limit(0), f"{tmp_path}/songs", ["year", "artist"]) == 0
+
+
+def test_lake_opens_no_song_file_to_count_songs(spark, tmp_path, monkeypatch):
+    """With a folder for every few songs, opening them all takes longer than writing them."""
+    log = spark.createDataFrame([], jobs.scan_log_files_schema())
+    catalog = spark.createDataFrame([(f"S{i}", f"A{i}", 1990 + i) for i in range(5)], "song_id string, artist_id string, year int")
+    catalog = catalog.to(CATALOG_SCHEMA)
+    read, seen = type(spark.read).parquet, []
+    monkeypatch.setattr(type(spark.read), "parquet", lambda self, *paths, **options: (seen.extend(paths), read(self, *paths, **options))[1])
+    sizes = dict(jobs.build_star_lake(spark, log, catalog, f"{tmp_path}/lake").collect())
+    assert sizes == {"songs": 5, "artists": 5, "users": 0, "time": 0, "songplays": 0}
+    assert f"{tmp_path}/lake/songs" not in seen and f"{tmp_path}/lake/artists" in seen
