@@ -7,6 +7,7 @@ import os
 from starloom.operators.sinks import write_partitioned, write_small_folders
 from starloom.plans import jobs
 from starloom.schemas import CATALOG_SCHEMA
+from starloom.sources.parquet import scan_parquet_merged, scan_small_folders
 from tests.bags import bag_of_spark
 
 SCHEMA = "id int, year int, artist string, length double"
@@ -63,3 +64,20 @@ def test_lake_opens_no_song_file_to_count_songs(spark, tmp_path, monkeypatch):
     sizes = dict(jobs.build_star_lake(spark, log, catalog, f"{tmp_path}/lake").collect())
     assert sizes == {"songs": 5, "artists": 5, "users": 0, "time": 0, "songplays": 0}
     assert f"{tmp_path}/lake/songs" not in seen and f"{tmp_path}/lake/artists" in seen
+
+
+def test_batches_with_differing_columns_are_merged_as_by_spark(spark, tmp_path):
+    songs, path = spark.createDataFrame(ROWS, SCHEMA), f"{tmp_path}/songs"
+    write_small_folders(songs.where("id < 4").drop("length"), path, ["year", "artist"], "append")
+    write_small_folders(songs.where("id >= 4"), path, ["year", "artist"], "append")
+    ours, sparks = scan_small_folders(spark, path), scan_parquet_merged(spark, path)
+    assert {f.name: f.dataType for f in ours.schema} == {f.name: f.dataType for f in sparks.schema}
+    assert bag_of_spark(ours.select(*sparks.columns)) == bag_of_spark(sparks)
+    assert ours.count() == len(ROWS)
+    assert not ours.inputFiles()  # the driver has no list of them
+
+
+def test_columns_of_other_types_are_left_to_spark(spark, tmp_path):
+    rows, path = spark.sql("select 1 id, timestamp'2020-01-01' at, 'x' part"), f"{tmp_path}/times"
+    rows.write.partitionBy("part").parquet(path)
+    assert bag_of_spark(scan_small_folders(spark, path)) == bag_of_spark(rows)
