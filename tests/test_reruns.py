@@ -65,6 +65,19 @@ def test_number_text_keeps_all_digits(spark):
     assert {r["v"]: r["t"] for r in rows} == values
 
 
+def test_number_text_at_the_edges(spark):
+    """Whole numbers, and those that Spark writes plainly, take a shorter way."""
+    values = {
+        -0.0: "-0.0", 9999999.5: "9999999.5", -12345678.0: "-12345678.0", 0.001: "0.001", 0.00099: "0.00099", 2.0**52: "4503599627370496.0",
+        2.0**52 - 1: "4503599627370495.0", 1e22: "10000000000000000000000.0", float("inf"): "Infinity", None: None,
+    }
+    rows = spark.createDataFrame([(v,) for v in values], "v double").select("v", number_text("v").alias("t")).collect()
+    assert {r["v"]: r["t"] for r in rows} == values
+    # A single-precision number keeps the digits that Spark gives it.
+    single = spark.sql("select float(30000000000) v").select(number_text("v").alias("t"), F.col("v").cast("string").alias("digits")).first()
+    assert "E" not in single["t"] and float(single["t"]) == float(single["digits"])
+
+
 def test_whole_numbers_and_list_lengths(spark):
     rows = spark.createDataFrame([("2.5", ["a", None]), ("-2.5", []), ("x", None), (None, None)], "n string, items array<string>")
     found = rows.select(to_whole_number("n").alias("n"), array_length_or_zero("items").alias("size")).collect()
